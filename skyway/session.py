@@ -14,7 +14,9 @@ def build_session(app_name: str = "skyway", master: str | None = None,
     Times are kept as ``timestamp_ntz`` throughout, but the session zone is
     pinned to UTC so that any conversion is reproducible.  AQE stays on so that
     joins are re-planned from runtime sizes and skewed partitions are split.
-    A checkpoint folder is only chosen here when the cluster has not named one.
+    Streaming state goes to RocksDB, which spills to local disk and
+    checkpoints incrementally.  A checkpoint folder is only chosen here when
+    the cluster has not named one.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -26,6 +28,9 @@ def build_session(app_name: str = "skyway", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     conf.update(extra or {})
     for key, value in conf.items():
