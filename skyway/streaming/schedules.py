@@ -20,7 +20,7 @@ counts, so a batch only reads the previous state of the routes it changes.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -28,7 +28,7 @@ from skyway.operators import routes as rt
 from skyway.operators import schedules as sc
 from skyway.operators.common import bounded_broadcast
 from skyway.plans.schedules import load_schedules
-from skyway.streaming.incremental import BATCH, BatchLog, checkpoint_location, file_stream, run_to_end
+from skyway.streaming.incremental import BATCH, BatchLog, checkpoint_location, file_stream, latest, run_to_end
 from skyway.warehouse import Warehouse
 
 ROUTE_KEY = ["departure_airport_code", "arrival_airport_code"]
@@ -50,12 +50,6 @@ def route_mean(total: F.Column, count: F.Column) -> F.Column:
     return F.when(count > 0, (total / count.cast("decimal(20,0)")).cast("decimal(13,6)").cast("double"))
 
 
-def latest(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest version of each key in a log (highest ``batch_id``)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 class ScheduleTables:
     """The stream's output tables inside one warehouse."""
 
