@@ -145,3 +145,15 @@ class FlightData:
     @cached_property
     def features(self) -> DataFrame:
         return self.features_keyed.select(*ap.FEATURE_COLUMNS)
+
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """The keyed feature table, written once to ``business/model_features`` and read back.
+
+        Model fitting passes over its input many times (indexers, imputers,
+        one pass per tree level, one fit per fold and grid point).  Reading a
+        written table cuts the lineage, so the JSON parsing, deduplication and
+        airport profile behind the features run once per job, not per pass.
+        """
+        self.warehouse.write(self.features_keyed, "business", "model_features")
+        return self.warehouse.read("business", "model_features")

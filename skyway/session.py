@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
@@ -42,11 +40,16 @@ def build_session(app_name: str = "skyway", master: str | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a scratch one only if unset."""
+    """Return the session's checkpoint folder, choosing one only if the cluster named none.
+
+    ``spark.checkpoint.dir`` (shared storage named by the cluster) wins.  When
+    it is unset, as in local tests, a ``_checkpoints`` folder inside the
+    warehouse is used, never a machine-local temporary folder.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    folder = configured or tempfile.mkdtemp(prefix="skyway-ckpt-")
+    folder = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return spark.sparkContext.getCheckpointDir()

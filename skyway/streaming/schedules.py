@@ -28,7 +28,8 @@ from skyway.operators import routes as rt
 from skyway.operators import schedules as sc
 from skyway.operators.common import bounded_broadcast
 from skyway.plans.schedules import load_schedules
-from skyway.streaming.incremental import BATCH, BatchLog, checkpoint_location, file_stream, latest, run_to_end
+from skyway.streaming.incremental import (BATCH, BatchLog, checkpoint_location, file_stream, latest, pinned_lookup,
+                                         run_to_end)
 from skyway.warehouse import Warehouse
 
 ROUTE_KEY = ["departure_airport_code", "arrival_airport_code"]
@@ -168,6 +169,8 @@ def run_schedule_stream(spark: SparkSession, staging_dir: str, warehouse: Wareho
     """Load every staged schedule file in ``staging_dir`` that earlier runs have not loaded."""
     stream = file_stream(spark, staging_dir, max_files_per_trigger=max_files_per_trigger)
     tables = ScheduleTables(warehouse, stream.schema)
+    airports = pinned_lookup(warehouse, airports.select("airport"), "airports")
+    airlines = pinned_lookup(warehouse, airlines.select("airline_id"), "airlines")
     writer = (stream.writeStream.foreachBatch(ScheduleBatch(tables, airports, airlines, compat))
               .option("checkpointLocation", checkpoint_location(spark, warehouse, "schedules", checkpoint)))
     run_to_end(writer, available_now)
