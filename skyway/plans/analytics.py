@@ -57,6 +57,17 @@ def top_delayed_airports(spark: SparkSession, source_dir: str, k: int = 10) -> D
     return ap.top_airports(FlightData(spark, source_dir).airport_statistics, "departure_delayed_flights", k)
 
 
+def top_delayed_share_airports(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` airports with the highest share of delayed departures."""
+    rates = FlightData(spark, source_dir).airport_rates.filter(F.col("direction") == "departure")
+    return ap.top_airports(rates, "delayed_share", k)
+
+
+def top_bird_accident_airports(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` airports with the most geocoded bird-strike accidents."""
+    return ap.top_airports(FlightData(spark, source_dir).airport_statistics, "accident", k)
+
+
 def first_flights_per_airport(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame:
     return ap.first_flights_per_airport(FlightData(spark, source_dir).delays, n)
 

@@ -98,3 +98,8 @@ def airports_missing_french_name(spark: SparkSession, source_dir: str) -> DataFr
     """Audit: airports without a French name, with their English name."""
     view = FlightData(spark, source_dir).airports_view
     return rd.select_rows(view, ["airport", "airport_name_en"], {"airport_name_fr": "is.null"})
+
+
+def reference_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reference records left out of the dimensions, with every reason (what a source repair must fix)."""
+    return rd.reference_rejects(FlightData(spark, source_dir).reference_parsed)

@@ -47,6 +47,12 @@ def schedule_load(spark: SparkSession, source_dir: str, compat: bool = False) ->
     return wh.read("norm", "schedules").select(*sc.SCHEDULE_COLUMNS)
 
 
+def schedule_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged schedule rows the load quarantines, unchanged, with every reason (the replay's input)."""
+    ctx = FlightData(spark, source_dir)
+    return load_schedules(ctx.table("schedule_staging"), ctx.airports, ctx.airlines)[1]
+
+
 def schedules_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     """The schedule_load result as a lazy plan (nothing written)."""
     ctx = FlightData(spark, source_dir)
