@@ -12,6 +12,16 @@ def as_json_array(node: Column) -> Column:
     return F.when(text.startswith("["), node).otherwise(F.concat(F.lit("["), node, F.lit("]")))
 
 
+def json_node_array(node: Column) -> Column:
+    """Array of the raw JSON texts of a node's text (one object or an array), NULL otherwise.
+
+    Pass a column that already holds the node's text (for example the output
+    of ``get_json_object`` in an earlier ``select``): the node is referenced
+    several times here, and a plain column is cheap to reference.
+    """
+    return F.when(node.isNotNull() & F.ltrim(node).rlike(r"^[\[{]"), F.from_json(as_json_array(node), "array<string>"))
+
+
 def unwrap_json_node(body: Column, path: str) -> Column:
     """Array of the raw JSON texts found at ``path`` (object or array), NULL if absent.
 
@@ -40,5 +50,7 @@ def json_value_key(text: Column) -> Column:
     space), so they only match identical text.
     """
     canon = canonical_json(text)
-    keyed = F.when(canon.isNotNull(), F.concat(F.lit("v"), canon)).otherwise(F.concat(F.lit("t"), text))
+    # ``concat`` is NULL when the canonical text is, so ``coalesce`` falls back to the raw text while the
+    # canonical text appears once in the plan and is computed once per record.
+    keyed = F.coalesce(F.concat(F.lit("v"), canon), F.concat(F.lit("t"), text))
     return F.sha2(keyed, 256)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyway.functions.codes import clean_code, strip_space
-from skyway.functions.jsontext import json_value_key, unwrap_json_node
+from skyway.functions.jsontext import json_node_array, json_value_key
 
 FLIGHT_PATH = "$.FlightInformation.Flights.Flight"
 
@@ -52,8 +52,11 @@ REJECT_REASONS = (
 def unwrap_flight_records(pages: DataFrame) -> DataFrame:
     """One raw row per flight record of every 200 page, with lineage and 0-based position."""
     ok = pages.filter((F.col("http_status") == 200) & F.col("body").isNotNull())
-    return (ok.select("page_id", "load_id", "source_file", "fetched_at",
-                      F.posexplode(unwrap_json_node(F.col("body"), FLIGHT_PATH)).alias("position", "record"))
+    # The flight node is extracted in its own projection so the page body is scanned for it once.
+    nodes = ok.select("page_id", "load_id", "source_file", "fetched_at",
+                      F.get_json_object("body", FLIGHT_PATH).alias("node"))
+    return (nodes.select("page_id", "load_id", "source_file", "fetched_at",
+                         F.posexplode(json_node_array(F.col("node"))).alias("position", "record"))
             .select("page_id", F.col("position").cast("int").alias("position"), "load_id", "source_file",
                     "fetched_at", "record"))
 
