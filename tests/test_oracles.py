@@ -2,7 +2,7 @@
 
 import pytest
 
-from skyway.plans import reference, requests, schedules
+from skyway.plans import analytics, reference, requests, schedules
 from skyway.plans.oracles import load_oracles
 from tests.compare import assert_same_rows
 
@@ -33,6 +33,7 @@ JOBS = {
     "airport_labels": reference.airport_labels,
     "view_airports": reference.view_airports,
     "airports_missing_french_name": reference.airports_missing_french_name,
+    "bird_strike_geocode": analytics.bird_strike_geocode,
     "view_aircraft": reference.view_aircraft,
 }
 
