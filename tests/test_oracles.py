@@ -2,7 +2,7 @@
 
 import pytest
 
-from skyway.plans import analytics, reference, requests, schedules
+from skyway.plans import analytics, reference, requests, routes, schedules
 from skyway.plans.oracles import load_oracles
 from tests.compare import assert_same_rows
 
@@ -17,6 +17,7 @@ JOBS = {
     "dedup_schedules": schedules.dedup_schedules,
     "schedule_load": schedules.schedule_load,
     "scheduled_routes": schedules.scheduled_routes,
+    "route_graph": routes.route_graph,
     "schedule_time_dimension": schedules.schedule_time_dimension,
     "schedule_rejects": schedules.schedule_rejects,
     "dim_aircraft": reference.dim_aircraft,
