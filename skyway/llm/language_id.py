@@ -7,12 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Longest context, in bytes.
 ORDER = 3
-#: Documents of each language from which the statistics are taken, those with the smallest hash of doc_id.
+#: Documents of each language, about, from which the statistics are taken, chosen by a hash of doc_id.
 SAMPLE = 3000
 #: Contexts of the longest order kept in the tree, the most frequent first.
 CONTEXTS = 6000
@@ -123,15 +123,13 @@ def _four_byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def learn_languages(docs: DataFrame) -> ContextTrees:
     """Context trees of the languages in ``docs`` (``doc_id``, ``lang``, ``text``).
 
-    At most ``SAMPLE`` documents of each language, chosen by a hash of doc_id,
-    give the statistics; rows without language or text teach nothing.
+    About ``SAMPLE`` documents of each language, chosen by a hash of doc_id, or
+    all if it has no more, give the statistics; rows without language or text teach nothing.
     """
     labelled = docs.select("doc_id", "lang", "text").where("lang is not null and text <> ''")
-    order = F.xxhash64("doc_id")
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(order))
-    upto = (labelled.select("lang", order.alias("hash"), nth.alias("nth")).where(F.col("nth") <= SAMPLE)
-            .groupBy("lang").agg(F.max("hash").alias("upto")))
-    chosen = labelled.join(F.broadcast(upto), "lang").where(order <= F.col("upto"))  # a row for each language
+    share = labelled.groupBy("lang").agg((F.lit(SAMPLE) / F.count("*")).alias("share"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    chosen = labelled.join(F.broadcast(share), "lang").where(chance < F.col("share"))  # a row for each language
     counts = (chosen.select("lang", "text").mapInArrow(_four_byte_counts, "lang string, gram long, times long")
               .groupBy("lang", "gram").agg(F.sum("times").alias("times")))
     table = counts.toArrow()  # bounded by SAMPLE

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyway.llm import (chat_format, embedding_dedup, exact_dedup, language_id, mixing, near_dup, packing, quality,
-                        url_filters)
+                        repeated_text, url_filters)
 from skyway.sources.tables import read_table
 
 #: Hosts and paths that the crawl may or may not use.
@@ -84,3 +84,10 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def embedding_links(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of links and component of every embedding."""
     return embedding_dedup.link_embeddings(read_table(spark, source_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What removing repeated passages leaves of every document."""
+    found = repeated_text.remove_repeats(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
