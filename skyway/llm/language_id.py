@@ -17,7 +17,7 @@ SAMPLE = 3000
 #: Contexts of the longest order kept in the tree, the most frequent first.
 CONTEXTS = 6000
 #: Bytes scored at a time, to bound a task's memory.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 UNKNOWN = "und"
 
 

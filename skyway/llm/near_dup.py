@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyway.llm.components import connected_components, paired_blocks
 from skyway.llm.selection import keep_documents
 from skyway.llm.stored import stored
-from skyway.llm.text_hash import mixed, part_hashes, prefix_hashes, word_bounds
+from skyway.llm.text_hash import mixed, part_hashes, prefix_hashes, text_slices, word_bounds
 
 #: Words in a shingle.
 WORDS = 5
@@ -21,7 +21,7 @@ SIMILAR = 0.8
 #: A signature has BANDS times ROWS registers; two texts of similarity SIMILAR share no band once in 17,000 times.
 BANDS, ROWS = 32, 6
 #: Texts hashed at a time, in bytes, to bound a task's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: Texts compared within one task.
 BLOCK = 1000
 
@@ -86,21 +86,15 @@ def bag_signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, tex
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, found, first = batch.column("text").to_pylist(), [], 0
-        texts = [t.encode("utf-8", "replace") for t in texts]
-        while first < len(texts):
-            last, size = first, 0
-            while last < len(texts) and (last == first or size < SLICE_BYTES):
-                size += len(texts[last])
-                last += 1
-            owner, shingle, count = weighted_shingles(texts[first:last])
-            times = bag_signatures(owner, shingle, count, last - first, BANDS * ROWS).view(np.uint64).reshape(-1, BANDS, ROWS)
-            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (last - first, 1))
+        found = []
+        for _, texts in text_slices(batch.column("text"), SLICE_BYTES):
+            owner, shingle, count = weighted_shingles(texts)
+            times = bag_signatures(owner, shingle, count, len(texts), BANDS * ROWS).view(np.uint64).reshape(-1, BANDS, ROWS)
+            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(texts), 1))
             for row in range(ROWS):
                 bands = mixed(bands * np.uint64(3) + times[:, :, row])
-            empty = np.bincount(owner, minlength=last - first) == 0
+            empty = np.bincount(owner, minlength=len(texts)) == 0
             found += [None if none else own for none, own in zip(empty, bands.view(np.int64))]
-            first = last
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(found, pa.list_(pa.int64()))],
                                          ["doc_id", "text_key", "bands"])
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from skyway.llm.running import with_start
 from skyway.llm.stored import stored
-from skyway.llm.text_hash import BYTE_VALUES, part_hashes, prefix_hashes
+from skyway.llm.text_hash import BYTE_VALUES, part_hashes, prefix_hashes, text_slices
 
 #: Texts are tokenized so many bytes at a time, to bound a task's memory.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 3_000_000
 #: Words whose ids a worker remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 3_000_000
+REMEMBERED_WORDS = 1_500_000
 #: Punctuation before which a word that ends in a letter can be cut.
 IS_STOP = np.isin(np.arange(256), list(b",.;:!?*#%$&"))
 
@@ -88,22 +88,11 @@ class WordTokenizer:
 _TOKENIZERS: dict[str, WordTokenizer] = {}
 
 
-def _slices(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    first = size = 0
-    for last, text in enumerate(texts):
-        if size and size + len(text) > SLICE_BYTES:
-            yield first, texts[first:last]
-            first, size = last, 0
-        size += len(text) + 1
-    if texts:
-        yield first, texts[first:]
-
-
 def _pieces(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int, keep_ids: bool) -> Iterator[pa.RecordBatch]:
     if path not in _TOKENIZERS:  # workers are reused, and so is what they remember
         _TOKENIZERS[path] = WordTokenizer(path)
     for batch in batches:
-        for first, texts in _slices(pc.fill_null(batch.column("text"), "").cast(pa.binary()).to_pylist()):
+        for first, texts in text_slices(pc.fill_null(batch.column("text"), ""), SLICE_BYTES):
             ids, sizes = _TOKENIZERS[path].encode(texts)
             ends = np.cumsum(sizes)
             ids = np.insert(ids, ends, end_id).astype("<u4")

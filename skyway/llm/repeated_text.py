@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from skyway.llm.near_dup import text_key
 from skyway.llm.stored import stored
-from skyway.llm.text_hash import mixed, part_hashes, prefix_hashes
+from skyway.llm.text_hash import mixed, part_hashes, prefix_hashes, text_slices
 
 #: Bytes of a passage that counts as repeated.
 LENGTH = 400
 #: Bytes of the anchor that every such passage holds.
 ANCHOR = LENGTH // 2
 #: Texts hashed at a time, in bytes, to bound a task's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 #: Surroundings of anchors compared within one task.
 BLOCK = 4000
 
@@ -57,20 +57,14 @@ def find_anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, first = [t.encode("utf-8", "surrogatepass") for t in batch.column("text").to_pylist()], 0
-        while first < len(texts):
-            last, size = first, 0
-            while last < len(texts) and (last == first or size < SLICE_BYTES):
-                size += len(texts[last])
-                last += 1
-            data = np.frombuffer(b"".join(texts[first:last]), dtype=np.uint8)
-            text, at, gram, context, *reach = find_anchors(data, np.cumsum([len(t) for t in texts[first:last]], dtype=np.int64))
-            of = pa.array(text + first)
+        for number, texts in text_slices(batch.column("text"), SLICE_BYTES):
+            data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+            text, at, gram, context, *reach = find_anchors(data, np.cumsum([len(t) for t in texts], dtype=np.int64))
+            of = pa.array(text + number)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(of), batch.column("text_key").take(of), pa.array(at, pa.int32()),
                                               pa.array(gram.view(np.int64)), pa.array(context.view(np.int64)),
                                               *[pa.array(r, pa.int32()) for r in reach]],
                                              ["doc_id", "text_key", "at", "gram", "context", "first", "last"])
-            first = last
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

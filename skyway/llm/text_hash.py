@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15 | 1  # odd, so that it has an inverse modulo 2**64
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -11,6 +15,16 @@ BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 64, 256, dtype=np
 #: 1 for the six white-space bytes (space, tab to carriage return).
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
+
+def text_slices(texts: pa.Array, size: int) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts of about ``size`` bytes together as UTF-8, and the number of the first; a longer text comes alone."""
+    upto, first = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64), 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(upto, (upto[first - 1] if first else 0) + size, side="right")))
+        yield first, texts.slice(first, last - first).cast(pa.binary()).to_pylist()
+        first = last
+
+
 _POWERS = {BASE: np.ones(1, np.uint64), INVERSE: np.ones(1, np.uint64)}
 
 
