@@ -149,15 +149,19 @@ FEATURE_COLUMNS = [
 ]
 
 
+def one_side(delays: DataFrame, side: str = "departure", keep: list[str] | None = None) -> DataFrame:
+    """The ``side`` of each flight with side-neutral names."""
+    return delays.select(
+        *(keep or []),
+        F.col(f"{side}_airport_code").alias("airport_code"), "operating_airline_id", "equipment_aircraft_code",
+        F.col(f"{side}_on_time").alias("is_on_time"), F.col(f"{side}_weekday").alias("day"),
+        F.col(f"{side}_delay").alias("delay_minutes"), F.col(f"{side}_hour").alias("actual_hour"))
+
+
 def flight_features(delays: DataFrame, rates: DataFrame, airports_view: DataFrame,
                     side: str = "departure", keep: list[str] | None = None) -> DataFrame:
     """Each flight's ``side`` joined with its airport's rates, renamed to side-neutral names."""
-    p = side
-    flights = delays.select(
-        *(keep or []),
-        F.col(f"{p}_airport_code").alias("airport_code"), "operating_airline_id", "equipment_aircraft_code",
-        F.col(f"{p}_on_time").alias("is_on_time"), F.col(f"{p}_weekday").alias("day"),
-        F.col(f"{p}_delay").alias("delay_minutes"), F.col(f"{p}_hour").alias("actual_hour"))
+    flights = one_side(delays, side, keep)
     side_rates = rates.filter(F.col("direction") == side).select(
         "airport_code",
         F.col("flights_per_day").alias("nb_flight_per_day"),
@@ -168,8 +172,8 @@ def flight_features(delays: DataFrame, rates: DataFrame, airports_view: DataFram
     position = airports_view.select(F.col("airport").alias("airport_code"),
                                     F.col("latitude").alias("airport_latitude"),
                                     F.col("longitude").alias("airport_longitude"))
-    out = (flights.join(F.broadcast(position), "airport_code", "left")
-           .join(F.broadcast(side_rates), "airport_code", "left"))
+    out = (flights.join(position, "airport_code", "left")
+           .join(side_rates, "airport_code", "left"))
     return out.select(*(keep or []), *FEATURE_COLUMNS)
 
 

@@ -5,19 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension (in rows) that is shipped to every executor by broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    Dimensions here are bounded by the number of real-world codes, but the
-    check keeps a wrong input from being shipped to every executor; beyond the
-    limit the join is left to Spark (sort-merge, with AQE skew splitting).
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def one_row_join(df: DataFrame, single: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row (a broadcast of one row)."""

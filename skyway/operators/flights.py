@@ -119,7 +119,7 @@ def flatten_flights(parsed: DataFrame, airports: DataFrame, airlines: DataFrame,
 
     ``airports`` (``airport, time_zone_id, utc_offset_minutes``) and
     ``airlines`` (``airline_id``) are dimension-sized and must already be
-    broadcast-safe; the caller passes them through :func:`bounded_broadcast`.
+    broadcast-safe; Spark broadcasts them while they are small.
     """
     dep_zone = airports.select(F.col("airport").alias("_dep_code"), F.col("time_zone_id").alias("_dep_zone"),
                                F.col("utc_offset_minutes").alias("_dep_offset"),

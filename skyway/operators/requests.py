@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyway.functions.codes import strip_space
-from skyway.operators.common import bounded_broadcast
 
 #: Start hours of the six four-hour slots of a day's status requests.
 SLOT_HOURS = (2, 6, 10, 14, 18, 22)
@@ -49,7 +48,7 @@ def schedule_request_grid(airports: DataFrame, run_date: dt.date | str = "2024-0
     list (fixed size, checked before broadcasting).
     """
     codes = _distinct_codes(airports)
-    dest = bounded_broadcast(codes.select(F.col("iata").alias("destination")))
+    dest = codes.select(F.col("iata").alias("destination"))
     pairs = codes.select(F.col("iata").alias("origin")).join(dest, F.col("origin") != F.col("destination"))
     start = F.date_add(F.lit(str(run_date)).cast("date"), offset + 1)
     stop = F.date_add(F.lit(str(run_date)).cast("date"), offset + days)

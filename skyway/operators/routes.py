@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyway.functions.codes import clean_code
-from skyway.operators.common import bounded_broadcast
+from skyway.session import ensure_checkpoint_dir
 
 
 def build_route_graph(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,19 +46,20 @@ def _edge_key(src, dst):
 
 
 def search_paths(edges: DataFrame, requests: DataFrame, *, reuse_edges: bool, revisit_origin: bool,
-                 through_destination: bool, checkpoint_from: int = 5) -> DataFrame:
+                 through_destination: bool) -> DataFrame:
     """All walks from each request's origin ending at its destination with 1..max_legs legs.
 
     ``reuse_edges`` allows an edge twice; ``revisit_origin`` allows the origin
     as an intermediate or final stop; ``through_destination`` lets a walk go
     on after passing the destination.  Returns ``request_id, vertices, legs,
-    total_hours``.  Each step is one broadcast join of the frontier with the
-    edges; frontiers deeper than ``checkpoint_from`` legs are checkpointed to
-    the session's checkpoint folder to cut lineage.
+    total_hours``.  Each leg is one join of the walks so far with the edges.
+    The edges and every leg are checkpointed, so that no leg computes the ones
+    before it again.
     """
     reqs = requests.filter(F.col("max_legs") >= 1)
     max_legs = reqs.agg(F.max("max_legs")).first()[0] or 0
-    step_edges = bounded_broadcast(edges.select("src", "dst", "duration"))
+    ensure_checkpoint_dir(edges.sparkSession)
+    step_edges = edges.select("src", "dst", "duration").checkpoint()
     frontier = reqs.select("request_id", "origin", "destination", "max_legs",
                            F.col("origin").alias("at"), F.array("origin").alias("vertices"),
                            F.array().cast("array<string>").alias("used"), F.lit(0.0).alias("total_hours"))
@@ -74,7 +75,7 @@ def search_paths(edges: DataFrame, requests: DataFrame, *, reuse_edges: bool, re
             "request_id", "origin", "destination", "max_legs", F.col("dst").alias("at"),
             F.concat("vertices", F.array("dst")).alias("vertices"),
             F.concat("used", F.array(_edge_key(F.col("src"), F.col("dst")))).alias("used"),
-            (F.col("total_hours") + F.col("duration")).alias("total_hours"))
+            (F.col("total_hours") + F.col("duration")).alias("total_hours")).checkpoint()
         arrived = step.filter(F.col("at") == F.col("destination"))
         results.append(arrived.select("request_id", "vertices", F.lit(leg).alias("legs"), "total_hours"))
         if leg == max_legs:
@@ -82,8 +83,6 @@ def search_paths(edges: DataFrame, requests: DataFrame, *, reuse_edges: bool, re
         frontier = step.filter(F.col("max_legs") > leg)
         if not through_destination:
             frontier = frontier.filter(F.col("at") != F.col("destination"))
-        if leg >= checkpoint_from:
-            frontier = frontier.checkpoint()
     if not results:
         return reqs.sparkSession.createDataFrame([], "request_id bigint, vertices array<string>, legs int, "
                                                      "total_hours double")
@@ -112,7 +111,7 @@ def routes_between(edges: DataFrame, requests: DataFrame, simple: bool = False)
                        lambda i: F.concat_ws(" -> ", F.element_at("vertices", i), F.element_at("vertices", i + 1)))
     routes = paths.select("request_id", F.col("legs").alias("num_flights"),
                           F.array_join(legs, " || ").alias("route"), F.col("total_hours").alias("duration_hours"))
-    order = Window.partitionBy("request_id").orderBy(F.asc_nulls_last("duration_hours"), "num_flights", "route")
+    order = Window.partitionBy("request_id").orderBy(F.asc_nulls_last(F.round("duration_hours", 6)), "num_flights", "route")
     return routes.select("request_id", F.row_number().over(order).alias("rank"), "num_flights", "route",
                          "duration_hours")
 
@@ -128,7 +127,7 @@ def routes_by_transfers(edges: DataFrame, requests: DataFrame) -> DataFrame:
 def route_neighbourhood(edges: DataFrame, requests: DataFrame) -> DataFrame:
     """Distinct edges leaving the origin or its successors, or entering the destination or its predecessors."""
     reqs = clean_requests(requests)
-    e = bounded_broadcast(edges.select("src", "dst", "duration"))
+    e = edges.select("src", "dst", "duration")
     from_origin = reqs.join(e, reqs["origin"] == e["src"]).select("request_id", "src", "dst", "duration")
     into_dest = reqs.join(e, reqs["destination"] == e["dst"]).select("request_id", "src", "dst", "duration")
     successors = from_origin.select("request_id", F.col("dst").alias("via")).distinct()

@@ -73,42 +73,42 @@ def first_flights_per_airport(spark: SparkSession, source_dir: str, n: int = 2)
 
 
 def punctuality_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.punctuality_by(FlightData(spark, source_dir).features, F.floor("actual_hour").cast("int"))
+    return st.punctuality_by(FlightData(spark, source_dir).departures, F.floor("actual_hour").cast("int"))
 
 
 def punctuality_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.punctuality_by(FlightData(spark, source_dir).features, "day")
+    return st.punctuality_by(FlightData(spark, source_dir).departures, "day")
 
 
 def punctuality_by_airline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.punctuality_by(FlightData(spark, source_dir).features, "operating_airline_id")
+    return st.punctuality_by(FlightData(spark, source_dir).departures, "operating_airline_id")
 
 
 def punctuality_by_aircraft(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.punctuality_by(FlightData(spark, source_dir).features, "equipment_aircraft_code")
+    return st.punctuality_by(FlightData(spark, source_dir).departures, "equipment_aircraft_code")
 
 
 def half_hour_punctuality(spark: SparkSession, source_dir: str) -> DataFrame:
     """48 half-hour slots of actual departure, written to ``business/half_hour_punctuality``."""
     ctx = FlightData(spark, source_dir)
-    ctx.warehouse.write(st.half_hour_punctuality(ctx.features), "business", "half_hour_punctuality")
+    ctx.warehouse.write(st.half_hour_punctuality(ctx.departures), "business", "half_hour_punctuality")
     return ctx.warehouse.read("business", "half_hour_punctuality")
 
 
 def describe_delays(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.describe_delays(FlightData(spark, source_dir).features)
+    return st.describe_delays(FlightData(spark, source_dir).departures)
 
 
 def delay_histogram(spark: SparkSession, source_dir: str, bins: int = 30) -> DataFrame:
-    return st.histogram(FlightData(spark, source_dir).features, "delay_minutes", bins, "is_on_time")
+    return st.histogram(FlightData(spark, source_dir).departures, "delay_minutes", bins, "is_on_time")
 
 
 def delay_density(spark: SparkSession, source_dir: str, points: int = 200) -> DataFrame:
-    return st.density_curve(FlightData(spark, source_dir).features, "delay_minutes", points)
+    return st.density_curve(FlightData(spark, source_dir).departures, "delay_minutes", points)
 
 
 def delay_box_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return st.box_statistics(FlightData(spark, source_dir).features, "delay_minutes", "is_on_time")
+    return st.box_statistics(FlightData(spark, source_dir).departures, "delay_minutes", "is_on_time")
 
 
 def delay_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,11 +118,11 @@ def delay_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
         "day": F.col("day"),
         "is_on_time": F.col("is_on_time").cast("int"),
     }
-    return st.correlation_matrix(FlightData(spark, source_dir).features, variables)
+    return st.correlation_matrix(FlightData(spark, source_dir).departures, variables)
 
 
 def delay_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    out = st.with_delay_classes(FlightData(spark, source_dir).features)
+    out = st.with_delay_classes(FlightData(spark, source_dir).departures)
     return out.select("airport_code", "delay_minutes", "delay_class", "hour_label", "weekday_name")
 
 

@@ -16,7 +16,6 @@ from skyway.operators import airports as ap
 from skyway.operators import flights as fl
 from skyway.operators import incidents as inc
 from skyway.operators import refdata as rd
-from skyway.operators.common import bounded_broadcast
 from skyway.sources.tables import read_table
 from skyway.warehouse import Warehouse
 
@@ -76,12 +75,12 @@ class FlightData:
 
     @cached_property
     def airport_lookup(self) -> DataFrame:
-        """Airport zones and offsets, checked small enough to broadcast."""
-        return bounded_broadcast(self.airports.select("airport", "time_zone_id", "utc_offset_minutes"))
+        """Airport zones and offsets."""
+        return self.airports.select("airport", "time_zone_id", "utc_offset_minutes")
 
     @cached_property
     def airline_lookup(self) -> DataFrame:
-        return bounded_broadcast(self.airlines.select("airline_id"))
+        return self.airlines.select("airline_id")
 
     # flight status ------------------------------------------------------------
     @cached_property
@@ -117,6 +116,11 @@ class FlightData:
     def movements(self) -> DataFrame:
         return fl.stack_movements(self.delays)
 
+    @cached_property
+    def departures(self) -> DataFrame:
+        """The departure side of each completed flight."""
+        return ap.one_side(self.delays)
+
     # bird strikes ---------------------------------------------------------------
     @cached_property
     def bird_strikes(self) -> DataFrame:
@@ -134,7 +138,9 @@ class FlightData:
 
     @cached_property
     def airport_rates(self) -> DataFrame:
-        return ap.airport_rates(self.airport_statistics)
+        """Rates from the airport profile, which is written first since its own averages fill its gaps."""
+        self.warehouse.write(self.airport_statistics, "business", "airport_statistics")
+        return ap.airport_rates(self.warehouse.read("business", "airport_statistics"))
 
     @cached_property
     def features_keyed(self) -> DataFrame:

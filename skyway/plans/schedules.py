@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyway.operators import schedules as sc
-from skyway.operators.common import bounded_broadcast
 from skyway.plans.context import FlightData
 
 STAGING_COLUMNS = list(sc.LOADER_COLUMNS) + list(sc.BUSINESS_COLUMNS)
@@ -20,8 +19,8 @@ def load_schedules(staging: DataFrame, airports: DataFrame, airlines: DataFrame,
     the first accepted row of every key absent from ``existing``.
     """
     checked = sc.check_schedules(sc.normalize_schedules(staging, compat),
-                                 bounded_broadcast(airports.select("airport")),
-                                 bounded_broadcast(airlines.select("airline_id")))
+                                 airports.select("airport"),
+                                 airlines.select("airline_id"))
     accepted = checked.filter(F.size("reasons") == 0)
     rejects = checked.filter(F.size("reasons") > 0).select(*staging.columns, "reasons")
     first = sc.first_per_key(accepted)

@@ -26,7 +26,6 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from skyway.operators import routes as rt
 from skyway.operators import schedules as sc
-from skyway.operators.common import bounded_broadcast
 from skyway.plans.schedules import load_schedules
 from skyway.streaming.incremental import (BATCH, BatchLog, checkpoint_location, file_stream, latest, pinned_lookup,
                                          run_to_end)
@@ -141,7 +140,7 @@ class ScheduleBatch:
         t = self.tables
         delta = new_rows.groupBy(*ROUTE_KEY).agg(
             F.sum("flight_duration_hours").alias("d_total"), F.count("flight_duration_hours").alias("d_n"))
-        touched = bounded_broadcast(delta.select(*ROUTE_KEY))
+        touched = delta.select(*ROUTE_KEY)
         previous = latest(t.route_log.before(batch_id).join(touched, ROUTE_KEY, "left_semi"), ROUTE_KEY)
         merged = delta.join(previous, ROUTE_KEY, "left")
         total = (F.coalesce("total_hours", F.lit(0)) + F.coalesce("d_total", F.lit(0))).cast("decimal(19,2)")

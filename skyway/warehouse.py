@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,14 +31,14 @@ class Warehouse:
         """Warehouse for jobs over the raw tables in ``source_dir``.
 
         The base folder is the ``skyway.warehouse.dir`` setting, else Spark's
-        own ``spark.sql.warehouse.dir``; each source folder gets its own
-        sub-tree so that loads of different inputs never overwrite each other.
+        own ``spark.sql.warehouse.dir``.  Every call gives a new sub-tree, so
+        that no job overwrites files which the result of another still reads.
         """
         base = spark.conf.get(WAREHOUSE_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
         norm = os.path.normpath(source_dir.rstrip("/"))
         label = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(norm)) or "source"
         digest = hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
-        return cls(spark, f"{base.rstrip('/')}/skyway/{label}-{digest}")
+        return cls(spark, f"{base.rstrip('/')}/skyway/{label}-{digest}/{uuid.uuid4().hex}")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
