@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -222,19 +223,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, e
     ranked = with_start(pieces.withColumnRenamed("start", "first").withColumn("one", F.lit(1)),
                         "length", "one", ["doc_id", "piece", "ids_crc32"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys = (places[:, 0] << 48) + places[:, 1]
-        for batch in batches:
-            length, rank = batch.column("length").to_numpy(), batch.column("start").to_numpy()
-            run = places[np.searchsorted(keys, (length << 48) + rank, side="right") - 1]
-            nth = rank - run[:, 1]
-            columns = {"doc_id": batch.column("doc_id"), "piece": batch.column("piece"), "start": batch.column("first"),
-                       "length": batch.column("length"), "ids_crc32": batch.column("ids_crc32"),
-                       "sequence_id": pa.array(run[:, 3] + nth // run[:, 2]),
-                       "offset": pa.array(run[:, 4] + nth % run[:, 2] * length)}
-            if keep_ids:
-                columns["ids"] = batch.column("ids")
-            yield pa.RecordBatch.from_pydict(columns)
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        length, rank = length.to_numpy(), rank.to_numpy()
+        run = places[np.searchsorted((places[:, 0] << 48) + places[:, 1], (length << 48) + rank, side="right") - 1]
+        nth = rank - run[:, 1]
+        return pd.DataFrame({"sequence_id": run[:, 3] + nth // run[:, 2], "offset": run[:, 4] + nth % run[:, 2] * length})
 
-    out = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    return ranked.drop("one").mapInArrow(place, out + ", ids array<int>" * keep_ids)
+    return ranked.withColumn("place", place("length", "start")).select(
+        "doc_id", "piece", F.col("first").alias("start"), "length", "ids_crc32", "place.*", *["ids"] * keep_ids)
