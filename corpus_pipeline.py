@@ -16,27 +16,37 @@ from skyway.llm.stored import stored
 from skyway.sources.tables import read_table
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand documents to Python 1,000 at a time, since each may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents whose text is in no language: null, empty or without a letter.  ``lang`` becomes the one predicted."""
+    small_batches(spark)
     trees = language_id.learn_languages(docs)
     guessed = language_id.predict_language(docs, trees).where(F.col("lang_pred") != language_id.UNKNOWN)
     return guessed.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    small_batches(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    small_batches(spark)
     return near_dup.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    small_batches(spark)
     return mixing.mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Every piece of a document with its token ids, sequence and offset there."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file(), keep_ids=True)
 
 
