@@ -50,13 +50,18 @@ class WordTokenizer:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Add words, whose hashes are sorted, to those known."""
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(words))
+        sizes, ids = [], []
+        for first in range(0, len(words), 4000):  # the tokenizer's own results are large
+            some = words[first:first + 4000]
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            sizes.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(some)))
+            ids.append(np.array(found.ids, dtype=np.uint32))
+        sizes = np.concatenate(sizes)
         places = len(self.ids) + np.cumsum(sizes) - sizes
         at = np.searchsorted(self.words, hashes)
         self.words, self.places, self.sizes = (np.insert(old, at, new) for old, new in
                                                ((self.words, hashes), (self.places, places), (self.sizes, sizes)))
-        self.ids = np.concatenate([self.ids, np.array(found.ids, dtype=np.uint32)])
+        self.ids = np.concatenate([self.ids, *ids])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all UTF-8 texts, one after another, and the number of ids of each text."""
