@@ -168,7 +168,8 @@ def predict_language(docs: DataFrame, trees: ContextTrees) -> DataFrame:
             scores[some] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.withColumn("_guess", guess("text")).select(
+    once = guess.asNondeterministic()  # else Spark scores every text again for a filter on the result
+    return docs.withColumn("_guess", once("text")).select(
         *[F.col(f"`{c}`") for c in docs.columns], "_guess.lang_pred", "_guess.score")
 
 
