@@ -44,8 +44,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         later = found.select(F.col("node").alias("into"), F.col("into").alias("root"))
         found = (rounds.pop().join(later, "into", "left")
                  .select("node", F.coalesce("root", "into").alias("into")))
+    found = found.transform(stored)  # else every use of the result would plan and run all rounds again
     smallest = found.groupBy("into").agg(F.min("node").alias("component"))
-    return found.join(smallest, "into").select("node", "component")
+    return found.join(smallest, "into").select("node", "component").transform(stored)
 
 
 def paired_blocks(groups: DataFrame, size: int) -> DataFrame:
