@@ -53,15 +53,6 @@ _TYPES = {
 }
 
 
-def _snake(name: str) -> str:
-    out = []
-    for i, ch in enumerate(name):
-        if ch.isupper() and i and (name[i - 1].islower() or (i + 1 < len(name) and name[i + 1].islower())):
-            out.append("_")
-        out.append(ch.lower())
-    return "".join(out)
-
-
 def flatten_schedules(pages: DataFrame, load_id: Column | str = "load_id") -> DataFrame:
     """Schedule API pages (``page_id, body``) to staged rows with the flat ``a__b__c`` columns.
 
@@ -110,6 +101,11 @@ def dedup_schedules(staging: DataFrame) -> DataFrame:
             .select("row_id", "rows"))
 
 
+def time_key(time: Column) -> Column:
+    """14-digit key of a local time, taken from its text so that the session's time zone has no say."""
+    return F.regexp_replace(F.substring(time.cast("string"), 1, 19), "[^0-9]", "")
+
+
 def normalize_schedules(staging: DataFrame, compat: bool = False) -> DataFrame:
     """Staged rows with the normalized schedule columns added (``dep_time``, ``arr_time`` too)."""
     dep_time = F.col("flight__departure__scheduled_time_local__date_time")
@@ -120,8 +116,8 @@ def normalize_schedules(staging: DataFrame, compat: bool = False) -> DataFrame:
     cols = {
         "dep_time": dep_time,
         "arr_time": arr_time,
-        "departure_date_idx": F.date_format(dep_time, "yyyyMMddHHmmss"),
-        "arrival_date_idx": F.date_format(arr_time, "yyyyMMddHHmmss"),
+        "departure_date_idx": time_key(dep_time),
+        "arrival_date_idx": time_key(arr_time),
         "departure_airport_code": clean_code("flight__departure__airport_code"),
         "arrival_airport_code": clean_code("flight__arrival__airport_code"),
         "airline_code": airline,
@@ -183,10 +179,16 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
 def schedule_time_dimension(accepted: DataFrame) -> DataFrame:
     """Distinct departure and arrival local times with their 14-digit key."""
     times = accepted.select(F.explode(F.array("dep_time", "arr_time")).alias("scheduled_time")).distinct()
-    return times.select(F.date_format("scheduled_time", "yyyyMMddHHmmss").alias("date_idx"), "scheduled_time")
+    return times.select(time_key(F.col("scheduled_time")).alias("date_idx"), "scheduled_time")
+
+
+def route_mean(total: Column, count: Column) -> Column:
+    """Mean hours from an exact sum and count; NULL without any duration."""
+    return F.try_divide(total.cast("double"), count)
 
 
 def scheduled_routes(schedules: DataFrame) -> DataFrame:
-    """Mean of the rounded durations per directed airport pair (exact decimal mean, then double)."""
+    """Mean of the rounded durations per directed airport pair: their exact sum over their number."""
     return (schedules.groupBy("departure_airport_code", "arrival_airport_code")
-            .agg(F.avg("flight_duration_hours").cast("double").alias("avg_flight_duration_hours")))
+            .agg(route_mean(F.sum("flight_duration_hours"), F.count("flight_duration_hours"))
+                 .alias("avg_flight_duration_hours")))

@@ -86,13 +86,13 @@ def replay_quarantine(quarantine: DataFrame, airports: DataFrame, airlines: Data
 
 def quarantine_replay_job(spark: SparkSession, source_dir: str, quarantine: DataFrame, airports: DataFrame,
                           airlines: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Replay a quarantine: append newly valid rows to schedules and rewrite the quarantine.
+    """Replay a quarantine: append newly valid rows to ``norm/schedules``, keep the rest in ``norm/schedule_rejects``.
 
-    The appended rows go to their own ``replay`` partition and the remaining
-    quarantine is written to a new table version, so nothing overwrites what it reads.
+    Both are written as new versions in the job's own folder, so nothing
+    overwrites what it reads.  Returns the rows still rejected.
     """
     wh = FlightData(spark, source_dir).warehouse
     new_rows, still = replay_quarantine(quarantine, airports, airlines, schedules)
-    wh.write(new_rows, "norm", "schedules_replayed")
-    wh.write(still, "norm", "schedule_rejects_replayed")
-    return wh.read("norm", "schedule_rejects_replayed").select("row_id", "reasons")
+    wh.write(schedules.select(*new_rows.columns).unionByName(new_rows), "norm", "schedules")
+    wh.write(still, "norm", "schedule_rejects")
+    return wh.read("norm", "schedule_rejects").select("row_id", "reasons")

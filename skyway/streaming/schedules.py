@@ -45,11 +45,6 @@ EDGE_COLUMNS = ["src", "dst", "duration", "route"]
 RELEASED_SCHEMA = "row_id string"
 
 
-def route_mean(total: F.Column, count: F.Column) -> F.Column:
-    """Mean hours from an exact sum and count, rounded as Spark's decimal ``avg`` rounds it."""
-    return F.when(count > 0, (total / count.cast("decimal(20,0)")).cast("decimal(13,6)").cast("double"))
-
-
 class ScheduleTables:
     """The stream's output tables inside one warehouse."""
 
@@ -146,8 +141,7 @@ class ScheduleBatch:
         total = (F.coalesce("total_hours", F.lit(0)) + F.coalesce("d_total", F.lit(0))).cast("decimal(19,2)")
         n = F.coalesce("timed_schedules", F.lit(0)) + F.col("d_n")
         state = merged.select(*ROUTE_KEY, total.alias("total_hours"), n.alias("timed_schedules"))
-        state = state.withColumn("avg_flight_duration_hours", route_mean(F.col("total_hours"),
-                                                                         F.col("timed_schedules")))
+        state = state.withColumn("avg_flight_duration_hours", sc.route_mean(F.col("total_hours"), F.col("timed_schedules")))
         t.route_log.write(state, batch_id)
         return t.route_log.all().filter(F.col(BATCH) == batch_id).drop(BATCH)
 
