@@ -1,126 +1,85 @@
-"""Links between similar embeddings, found by NN-descent."""
+"""Links between similar embeddings, found by comparing all of them in blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyway.llm.components import connected_components, paired_blocks
+from skyway.llm.components import connected_components
 from skyway.llm.stored import stored
 
-#: Neighbours kept in a vector's list.
-NEIGHBOURS = 8
-#: Random codes that give the first lists.
-CODES = 16
-#: Vectors compared with each other in one group.
-GROUP = 96
-#: Rounds of neighbours-of-neighbours joins at most.
-ROUNDS = 4
-#: Vectors whose links are counted by brute force to audit recall, and the recall to reach.
-AUDITED, RECALL = 200, 0.98
-#: Vectors compared exactly within one task.
-BLOCK = 3000
-
-
-def _members(vectors: DataFrame, groups: DataFrame) -> DataFrame:
-    """``groups`` (``node``, ``hub``) with vectors, large groups dealt into parts of about ``GROUP`` members."""
-    parts = groups.groupBy("hub").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node", "hub"), F.col("parts"))
-    return (groups.join(parts, "hub").withColumn("part", part).join(vectors.select("node", "vector"), "node")
-            .groupBy("hub", "part").agg(F.collect_list(F.struct("node", "vector")).alias("members")))
+#: Numbers in the vectors of one block at most, and blocks at least, so that small tables keep many tasks busy.
+BLOCK, BLOCKS = 4_000_000, 12
+#: Rows and columns of cosines computed at once.
+TILE = 512, 2048
+#: Pairs whose cosine is computed in double precision at once.
+PAIRS = 20_000
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each group with each other; each gets the nearest ``NEIGHBOURS`` of the group."""
-    for batch in batches:
-        members, a, b, near = batch.column("members"), [], [], []
-        bounds, flat = members.offsets.to_numpy(), members.values
-        nodes = flat.field("node").to_numpy()
-        vectors = np.frombuffer(b"".join(flat.field("vector").to_pylist()), dtype=np.float32).reshape(len(nodes), -1) if len(nodes) else None
-        for first, last in zip(bounds[:-1], bounds[1:]):
-            if last - first < 2:
-                continue
-            own = vectors[first:last] @ vectors[first:last].T
-            np.fill_diagonal(own, -2)
-            best = np.argpartition(-own, min(NEIGHBOURS, len(own) - 1) - 1, axis=1)[:, :NEIGHBOURS]
-            a.append(np.repeat(nodes[first:last], best.shape[1]))
-            b.append(nodes[first:last][best.ravel()])
-            near.append(np.take_along_axis(own, best, axis=1).ravel())
-        done = [np.concatenate(x) if x else np.zeros(0, kind) for x, kind in ((a, np.int64), (b, np.int64), (near, np.float32))]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in done], ["a", "b", "near"])
-
-
-def _nearest(found: DataFrame) -> DataFrame:
-    """Each vector's list: the nearest of all it was compared with."""
-    pairs = found.groupBy("a", "b").agg(F.max("near").alias("near"))
-    ordered = F.sort_array(F.collect_list(F.struct("near", "b")), asc=False)
-    return (pairs.groupBy("a").agg(F.slice(ordered, 1, NEIGHBOURS).alias("list"))
-            .select("a", F.explode("list").alias("item")).select("a", "item.b", "item.near"))
+def _merge(into: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``into`` names the smallest member of each node's class; the classes of every ``a`` and its ``b`` become one."""
+    while True:
+        a, b = into[a], into[b]
+        apart = a != b
+        if not apart.any():
+            return into
+        a, b = a[apart], b[apart]
+        into[np.maximum(a, b)] = np.minimum(a, b)
+        while (into[into] != into).any():
+            into = into[into]
 
 
 def _compared(threshold: float):
     def links(group: pa.Table) -> pa.Table:
-        """Exact links of a task's blocks: how many each vector has, and pairs that connect what they connect."""
+        """Links between a task's two blocks, or within its one: how many each vector has, and what they connect."""
+        group = group.take(pa.array(np.argsort(group.column("own").to_numpy(), kind="stable")))
         nodes, own, times = (group.column(c).to_numpy() for c in ("node", "own", "times"))
-        vectors = np.array(group.column("embedding").to_pylist(), dtype=np.float64)
-        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        exact = group.column("embedding").combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(nodes), -1)
+        exact /= np.linalg.norm(exact, axis=1, keepdims=True)
+        rough = exact.astype(np.float32)
+        error = (exact.shape[1] + 2) * float(np.finfo(np.float32).eps)  # bound of a rough cosine's error
         one, two = group.column("one")[0].as_py(), group.column("two")[0].as_py()
-        near = vectors @ vectors.T >= threshold
-        near &= (own[:, None] != own[None, :]) if one != two else ~np.eye(len(nodes), dtype=bool)
-        into, free = np.arange(len(nodes)), np.ones(len(nodes), dtype=bool)
-        for seed in range(len(nodes)):
-            reached = np.array([seed]) if free[seed] else np.zeros(0, dtype=int)
-            free[seed] = False
-            while len(reached):
-                reached = np.flatnonzero(near[reached].any(axis=0) & free)
-                free[reached] = False
-                into[reached] = seed
-        return pa.table({"node": nodes, "links": near @ times, "into": nodes[into]})
+        middle = len(nodes) if one == two else int(np.searchsorted(own, two))
+        count, into = np.zeros(len(nodes), dtype=np.int64), np.arange(len(nodes))
+        for top in range(0, middle, TILE[0]):
+            rows = rough[top:min(top + TILE[0], middle)]
+            for left in range(top if one == two else middle, len(nodes), TILE[1]):
+                near = rows @ rough[left:left + TILE[1]].T
+                found = np.flatnonzero(near >= threshold - error)
+                a, b = found // near.shape[1] + top, found % near.shape[1] + left
+                sure = near.ravel()[found] >= threshold + error
+                for first in range(0, len(unsure := np.flatnonzero(~sure)), PAIRS):
+                    some = unsure[first:first + PAIRS]
+                    sure[some] = np.einsum("ij,ij->i", exact[a[some]], exact[b[some]]) >= threshold
+                if one == two:
+                    sure &= a < b
+                a, b = a[sure], b[sure]
+                if len(a):
+                    np.add.at(count, a, times[b])
+                    np.add.at(count, b, times[a])
+                    into = _merge(into, a, b)
+        linked = count > 0
+        return pa.table({"node": nodes[linked], "links": count[linked], "into": nodes[into[linked]]})
     return links
 
 
-def _audit(vectors: DataFrame, lists: DataFrame, threshold: float) -> float:
-    """Share of a sample's links that are in the lists, or whose lists are full of links."""
-    asked = vectors.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").collect()
-    names = np.array([r["node"] for r in asked], dtype=np.int64)
-    queries = np.frombuffer(b"".join(bytes(r["vector"]) for r in asked), dtype=np.float32).reshape(len(asked), -1)
-
-    def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = batch.column("node").to_numpy()
-            own = np.frombuffer(b"".join(batch.column("vector").to_pylist()), dtype=np.float32).reshape(len(nodes), -1)
-            q, n = np.nonzero(queries @ own.T >= threshold)
-            other = names[q] != nodes[n]
-            yield pa.RecordBatch.from_arrays([pa.array(names[q][other]), pa.array(nodes[n][other])], ["a", "b"])
-
-    links = vectors.select("node", "vector").mapInArrow(true_links, "a long, b long")
-    full = (lists.where(F.col("near") >= threshold).groupBy("a").agg(F.count("*").alias("n"))
-            .where(F.col("n") >= NEIGHBOURS).select("a", F.lit(True).alias("full")))
-    found = (links.join(lists.select("a", "b", F.lit(True).alias("listed")), ["a", "b"], "left").join(full, "a", "left")
-             .agg(F.avg(F.when(F.coalesce("listed", "full", F.lit(False)), 1.0).otherwise(0.0))).first()[0])
-    return 1.0 if found is None else found
-
-
 def link_embeddings(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Links between all rows of ``embeddings`` (``vec_id``, ``embedding``) with a cosine of ``threshold`` or more.
 
-    Equal vectors count as one with a multiplicity.  Groups of vectors with the
-    same random code give every vector a first list of neighbours; then
-    neighbours of neighbours are compared, round after round, until brute-force
-    queries for a sample of vectors find ``RECALL`` of their links.  A list full
-    of links may miss others, so lists are enlarged to everything that links
-    connect: within each connected group all cosines are computed in double
-    precision, block by block, and only those links count.
+    Every two different vectors are compared, so no link is missed however
+    the vectors lie; the work grows with the square of their number.  Equal
+    vectors count as one with a multiplicity.  The vectors are dealt into
+    blocks, and every two blocks meet in a task of their own.  Cosines are
+    computed in single precision, and those too close to the threshold for it
+    again in double precision.
 
     Returns one row per input row: ``vec_id``, ``n_links``, ``component_id``
     (smallest vec_id that links reach, itself included) and ``kept`` (vec_id is
     component_id).  Vectors that are null, zero or hold null or non-finite
-    numbers link with nothing.  All vectors must have the same length.  An empty
-    table gives no rows; other columns are ignored.
+    numbers link with nothing.  All other vectors must have the same length.  An
+    empty table gives no rows; other columns are ignored.
     """
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     size = F.aggregate(numbers, F.lit(0.0), lambda s, x: s + x * x)  # null or not finite if any number is
@@ -128,33 +87,16 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding", usable.alias("usable"))
     distinct = (rows.where("usable").groupBy("embedding").agg(F.count("*").alias("times"))
                 .withColumn("node", F.monotonically_increasing_id()).transform(stored))
-    count = distinct.count()
-    bits = max(1, int(np.log2(max(2, count / 32))))
-
-    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            own = np.array(batch.column("embedding").to_pylist(), dtype=np.float64)
-            own = (own / np.linalg.norm(own, axis=1, keepdims=True)).astype(np.float32)
-            planes = np.random.default_rng(7).standard_normal((own.shape[1], CODES * bits)).astype(np.float32)
-            sides = (own @ planes > 0).reshape(len(own), CODES, bits)
-            codes = sides @ (1 << np.arange(bits)) * CODES + np.arange(CODES)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([v.tobytes() for v in own], pa.binary()),
-                                              pa.array(list(codes), pa.list_(pa.int64()))], ["node", "vector", "codes"])
-
-    vectors = distinct.select("node", "embedding").mapInArrow(coded, "node long, vector binary, codes array<long>").transform(stored)
-    compare = "a long, b long, near float"
-    lists = _nearest(_members(vectors, vectors.select("node", F.explode("codes").alias("hub"))).select("members")
-                     .mapInArrow(_joined, compare)).transform(stored)
-    for _ in range(ROUNDS):
-        hubs = (lists.select(F.col("a").alias("hub"), F.col("b").alias("node"))
-                .union(lists.select("b", "a")).union(vectors.select("node", "node")).distinct())
-        lists = _nearest(_members(vectors, hubs).select("members").mapInArrow(_joined, compare).union(lists)).transform(stored)
-        if _audit(vectors, lists, threshold) >= RECALL:
-            break
-    groups = connected_components(lists.where(F.col("near") >= threshold - 1e-4).select("a", "b"))
-    exact = (paired_blocks(groups, BLOCK).join(distinct, "node").groupBy("component", "one", "two")
+    length = F.size("embedding")
+    count, shortest, longest = distinct.agg(F.count("*"), F.min(length), F.max(length)).first()
+    if shortest != longest:
+        raise ValueError(f"embeddings have different lengths, from {shortest} to {longest}")
+    blocks = max(BLOCKS, -(-count * (longest or 0) // BLOCK))
+
+    met = (distinct.withColumn("own", F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int"))
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+           .select("node", "times", "embedding", "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
+    exact = (met.repartition(blocks * (blocks + 1) // 2, "one", "two").groupBy("one", "two")
              .applyInArrow(_compared(threshold), "node long, links long, into long").transform(stored))
     linked = exact.groupBy("node").agg(F.sum("links").alias("links"))
     classes = connected_components(exact.select(F.col("node").alias("a"), F.col("into").alias("b")))

@@ -127,6 +127,31 @@ def test_embedding_links(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (900, 901, 902)) and found[165]["component_id"] == 1
 
 
+def near(rng, centre, cosine, n=1):
+    """``n`` random unit vectors at the given cosine to ``centre``."""
+    off = rng.standard_normal((n, centre.shape[-1]))
+    off -= (off * centre).sum(axis=1, keepdims=True) * centre
+    return cosine * centre + np.sqrt(1 - cosine ** 2) * off / np.linalg.norm(off, axis=1, keepdims=True)
+
+
+def assert_all_links(spark, vectors):
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    linked = vectors @ vectors.T >= 0.9
+    smallest = np.arange(len(vectors))
+    while (lower := np.array([smallest[row].min() for row in linked])).tolist() != smallest.tolist():
+        smallest = lower
+    found = sorted(embedding_dedup.link_embeddings(rows).collect())
+    assert [r["n_links"] for r in found] == (linked.sum(axis=1) - 1).tolist()
+    assert [r["component_id"] for r in found] == smallest.tolist()
+
+
+def test_links_between_tight_groups(spark):
+    rng = np.random.default_rng(4)
+    one = near(rng, np.eye(64)[0], 0.0)
+    two = near(rng, one, 0.93)
+    assert_all_links(spark, np.concatenate([near(rng, one, 0.999, 20), near(rng, two, 0.999, 20), near(rng, one, 0.0, 60)]))
+
+
 def test_mix_reaches_targets(spark, docs):
     many = spark.createDataFrame([(i, " ".join(words(i, 200 + i)), None, f"s{i % 4}", "x") for i in range(200)], DOCS)
     rows = (mixing.mix_sources(many).groupBy("doc_id", "size", "target", "source_size")
