@@ -152,6 +152,12 @@ def test_links_between_tight_groups(spark):
     assert_all_links(spark, np.concatenate([near(rng, one, 0.999, 20), near(rng, two, 0.999, 20), near(rng, one, 0.0, 60)]))
 
 
+def test_links_among_crowded_vectors(spark):
+    rng = np.random.default_rng(6)
+    crowd = near(rng, near(rng, np.eye(64)[0], 0.0), 0.85, 2000)
+    assert_all_links(spark, np.concatenate([crowd, near(rng, crowd[:500], 0.91, 500)]))
+
+
 def test_mix_reaches_targets(spark, docs):
     many = spark.createDataFrame([(i, " ".join(words(i, 200 + i)), None, f"s{i % 4}", "x") for i in range(200)], DOCS)
     rows = (mixing.mix_sources(many).groupBy("doc_id", "size", "target", "source_size")
