@@ -27,10 +27,11 @@ def _distinct_codes(airports: DataFrame) -> DataFrame:
     return watch_list(airports).select("iata").distinct()
 
 
-def status_request_grid(airports: DataFrame, run_date: dt.date | str = "2024-06-01") -> DataFrame:
-    """Airport x direction x the six slots of the day before ``run_date``, as JSON messages."""
-    day = F.date_sub(F.lit(str(run_date)).cast("date"), 1).cast("timestamp_ntz")
-    slots = F.array(*[F.timestamp_add("HOUR", F.lit(h), day) for h in SLOT_HOURS])
+def status_request_grid(airports: DataFrame, run_date: dt.date | str = "2024-06-01", days: int = 1) -> DataFrame:
+    """Airport x direction x the six slots of each of the ``days`` days before ``run_date``, as JSON messages."""
+    run = F.lit(str(run_date)).cast("date")
+    slots = F.flatten(F.transform(F.sequence(F.date_sub(run, days), F.date_sub(run, 1)), lambda day: F.array(
+        *[F.timestamp_add("HOUR", F.lit(h), day.cast("timestamp_ntz")) for h in SLOT_HOURS])))
     grid = _distinct_codes(airports).select(
         F.col("iata").alias("airport_iata"),
         F.explode(F.array(*[F.lit(d) for d in DIRECTIONS])).alias("direction")).select(

@@ -80,7 +80,7 @@ def flatten_schedules(pages: DataFrame, load_id: Column | str = "load_id") -> Da
     records = pages.select("page_id", F.col(load_id).alias("load_id") if isinstance(load_id, str) else load_id.alias("load_id"),
                            F.posexplode(unwrap_json_node(F.col("body"), "$.ScheduleResource.Schedule"))
                            .alias("position", "record"))
-    parsed = records.withColumn("s", F.from_json("record", ddl(schema_parts)))
+    parsed = records.withColumn("s", F.from_json("record", f"struct<{ddl(schema_parts)}>"))
     cols = [F.concat_ws("-", F.col("page_id").cast("string"), F.col("position").cast("string")).alias("row_id"),
             F.col("load_id")]
     for name, parts in fields.items():

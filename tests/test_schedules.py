@@ -1,11 +1,14 @@
 """Schedule rules on small rows made up for these tests."""
 
 import datetime
+import json
 
 from pyspark.sql import functions as F
 
 from skyway.operators import schedules as sc
+from skyway.operators.requests import schedule_request_grid
 from skyway.plans.schedules import load_schedules, quarantine_replay_job
+from skyway.sources.api import RetryPolicy, fetch_pages, schedule_paths
 
 
 def test_time_keys_do_not_depend_on_the_session_time_zone(spark):
@@ -39,3 +42,23 @@ def test_replay_moves_repaired_rows_into_schedules(spark, odd):
     schedules = spark.read.parquet(f"{root}/norm/schedules")
     assert schedules.count() == load_schedules(staging, codes, airlines)[0].count() > loaded.count()
     assert still.count() == spark.read.parquet(f"{root}/norm/schedule_rejects").count() < rejects.count()
+
+
+def test_fetched_schedule_page_becomes_staged_rows(spark):
+    flight = {"TotalJourney": {"Duration": "PT1H"}, "Flight": {
+        "Departure": {"AirportCode": "AAA", "ScheduledTimeLocal": {"DateTime": "2024-08-31T10:50"}},
+        "Arrival": {"AirportCode": "BBB"}, "Details": {"Stops": {"StopQuantity": 0}}}}
+    page = json.dumps({"ScheduleResource": {"Schedule": [flight, flight]}})  # made up for this test
+
+    class Api:
+        def get(self, path):
+            return (200, page) if path == "AAA/BBB/2024-08-31" else (404, None)
+
+    airports = spark.createDataFrame([("AAA", 1), (" BBB", 2)], "iata string, line_no int")
+    fetched = fetch_pages(schedule_paths(schedule_request_grid(airports)), Api(), RetryPolicy(2, 0, 0)).collect()
+    assert {r["path"]: r["outcome"] for r in fetched} == {"AAA/BBB/2024-08-31": "ok", "BBB/AAA/2024-08-31": "empty"}
+    pages = spark.createDataFrame([(7, "l", r["body"]) for r in fetched if r["body"]], "page_id long, load_id string, body string")
+    staged = sc.flatten_schedules(pages).orderBy("row_id").collect()
+    assert len({r["row_id"] for r in staged}) == 2
+    assert staged[0]["flight__departure__scheduled_time_local__date_time"] == datetime.datetime(2024, 8, 31, 10, 50)
+    assert (staged[0]["flight__arrival__airport_code"], staged[0]["flight__details__stops__stop_quantity"]) == ("BBB", 0)
