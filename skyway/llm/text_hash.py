@@ -54,6 +54,13 @@ def prefix_hashes(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndar
     return out
 
 
+def sequence_hashes(items: np.ndarray) -> np.ndarray:
+    """Hashes of all prefixes of a sequence of 64-bit values, the empty one first."""
+    out = np.zeros(len(items) + 1, dtype=np.uint64)
+    np.cumsum(items * powers(BASE, len(items)), out=out[1:])
+    return out
+
+
 def part_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of ``data[start:end]``, equal for equal bytes wherever they stand."""
     return mixed((prefixes[ends] - prefixes[starts]) * powers(INVERSE, len(prefixes))[starts])
