@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyway.llm import (chat_format, embedding_dedup, exact_dedup, language_id, mixing, near_dup, packing, quality,
-                        repeated_text, url_filters)
+                        repeated_text, shared_words, url_filters)
 from skyway.sources.tables import read_table
 
 #: Hosts and paths that the crawl may or may not use.
@@ -91,3 +91,9 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     found = repeated_text.remove_repeats(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def earlier_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What removing runs of words that stand earlier in the corpus leaves of every document."""
+    found = shared_words.remove_earlier_words(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
