@@ -4,18 +4,19 @@ The graph is ``vertices(id)`` and ``edges(src, dst, duration, route)``, one
 edge per directed airport pair with its mean scheduled hours.  Searches take
 a DataFrame of requests, so one job answers every search at once.  A search
 grows a frontier of partial paths one leg per step, seeded from the origins
-only and bounded by each request's leg limit; the edge table is
-dimension-sized (pairs of served airports) and joined by broadcast, so a hub
-with many edges does not skew the join.
+only and bounded by each request's leg limit.  The edge table holds pairs of
+served airports; pass a written table, so that every step reads it instead of
+computing it and Spark can broadcast it while it is small.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyway.functions.codes import clean_code
-from skyway.session import ensure_checkpoint_dir
 
 
 def build_route_graph(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -23,8 +24,12 @@ def build_route_graph(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = routes.select(F.col("departure_airport_code").alias("src"), F.col("arrival_airport_code").alias("dst"),
                           F.col("avg_flight_duration_hours").alias("duration"),
                           F.concat_ws(" -> ", "departure_airport_code", "arrival_airport_code").alias("route"))
-    vertices = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    return vertices, edges
+    return route_vertices(edges), edges
+
+
+def route_vertices(edges: DataFrame) -> DataFrame:
+    """The airports at either end of an edge."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
 def merge_route_graph(vertices: DataFrame, edges: DataFrame, changed_routes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,10 +46,6 @@ def clean_requests(requests: DataFrame) -> DataFrame:
                            clean_code("destination").alias("destination"), "max_legs")
 
 
-def _edge_key(src, dst):
-    return F.concat_ws(">", src, dst)
-
-
 def search_paths(edges: DataFrame, requests: DataFrame, *, reuse_edges: bool, revisit_origin: bool,
                  through_destination: bool) -> DataFrame:
     """All walks from each request's origin ending at its destination with 1..max_legs legs.
@@ -52,44 +53,40 @@ def search_paths(edges: DataFrame, requests: DataFrame, *, reuse_edges: bool, re
     ``reuse_edges`` allows an edge twice; ``revisit_origin`` allows the origin
     as an intermediate or final stop; ``through_destination`` lets a walk go
     on after passing the destination.  Returns ``request_id, vertices, legs,
-    total_hours``.  Each leg is one join of the walks so far with the edges.
-    The edges and every leg are checkpointed, so that no leg computes the ones
-    before it again.
+    total_hours``.
+
+    The walks that arrive with their next leg come from joining the walks so far
+    with the one edge into the destination; all other edges are only followed
+    where a request allows yet another leg.  So the walks of the last leg, by far
+    the most, are never made unless they arrive.
     """
     reqs = requests.filter(F.col("max_legs") >= 1)
     max_legs = reqs.agg(F.max("max_legs")).first()[0] or 0
-    ensure_checkpoint_dir(edges.sparkSession)
-    step_edges = edges.select("src", "dst", "duration").checkpoint()
-    frontier = reqs.select("request_id", "origin", "destination", "max_legs",
-                           F.col("origin").alias("at"), F.array("origin").alias("vertices"),
-                           F.array().cast("array<string>").alias("used"), F.lit(0.0).alias("total_hours"))
-    results = []
-    for leg in range(1, max_legs + 1):
-        step = frontier.join(step_edges, frontier["at"] == step_edges["src"])
-        cond = F.col("max_legs") >= leg
-        if not reuse_edges:
-            cond = cond & ~F.array_contains("used", _edge_key(F.col("src"), F.col("dst")))
-        if not revisit_origin:
-            cond = cond & (F.col("dst") != F.col("origin"))
-        step = step.filter(cond).select(
+    frontier = reqs.select("request_id", "origin", "destination", "max_legs", F.col("origin").alias("at"),
+                           F.array("origin").alias("vertices"), F.array().cast("array<string>").alias("used"),
+                           F.lit(0.0).alias("total_hours"))
+    steps = edges.select("src", "dst", "duration", F.concat_ws(">", "src", "dst").alias("edge"))
+    allowed = F.lit(True) if reuse_edges else ~F.array_contains("used", F.col("edge"))
+    if not revisit_origin:
+        allowed = allowed & (F.col("dst") != F.col("origin"))
+
+    def walk(frontier: DataFrame, arriving: bool) -> DataFrame:
+        into = F.col("at") == F.col("src")
+        if arriving:
+            into = into & (F.col("destination") == F.col("dst"))
+        return frontier.join(steps, into).filter(allowed).select(
             "request_id", "origin", "destination", "max_legs", F.col("dst").alias("at"),
-            F.concat("vertices", F.array("dst")).alias("vertices"),
-            F.concat("used", F.array(_edge_key(F.col("src"), F.col("dst")))).alias("used"),
-            (F.col("total_hours") + F.col("duration")).alias("total_hours")).checkpoint()
-        arrived = step.filter(F.col("at") == F.col("destination"))
-        results.append(arrived.select("request_id", "vertices", F.lit(leg).alias("legs"), "total_hours"))
-        if leg == max_legs:
-            break
-        frontier = step.filter(F.col("max_legs") > leg)
+            F.concat("vertices", F.array("dst")).alias("vertices"), F.concat("used", F.array("edge")).alias("used"),
+            (F.col("total_hours") + F.col("duration")).alias("total_hours"))
+
+    found = [walk(frontier, arriving=True).withColumn("legs", F.lit(1))] if max_legs else [
+        frontier.withColumn("legs", F.lit(0)).limit(0)]
+    for leg in range(2, max_legs + 1):
+        frontier = walk(frontier.filter(F.col("max_legs") >= leg), arriving=False)
         if not through_destination:
             frontier = frontier.filter(F.col("at") != F.col("destination"))
-    if not results:
-        return reqs.sparkSession.createDataFrame([], "request_id bigint, vertices array<string>, legs int, "
-                                                     "total_hours double")
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("request_id", "vertices", F.col("legs").cast("int").alias("legs"), "total_hours")
+        found.append(walk(frontier, arriving=True).withColumn("legs", F.lit(leg)))
+    return reduce(DataFrame.unionByName, found).select("request_id", "vertices", "legs", "total_hours")
 
 
 def route_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ SNAPSHOT_TABLES = ("status_pages", "schedule_staging", "refdata_pages", "bird_st
 def landing_archive(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write status responses to ``landing/status`` and return what reads back from it."""
     wh = Warehouse.for_source(spark, source_dir)
-    target = wh.path("landing", "status")
+    target = wh.new_version("landing", "status")
     landing.write_landing(read_table(spark, source_dir, "status_pages"), target)
     return landing.read_landing(spark, target)
 
 
 def snapshot_tables(spark: SparkSession, source_dir: str, stamp: str = "20240601T000000") -> DataFrame:
-    """Stamped, compressed copies of the raw tables under ``snapshots/``; verified equal to the sources."""
+    """Stamped, compressed copies of the raw tables under ``landing/snapshots``; verified equal to the sources."""
     wh = Warehouse.for_source(spark, source_dir)
     tables = {name: read_table(spark, source_dir, name) for name in SNAPSHOT_TABLES}
-    return landing.snapshot_tables(spark, tables, f"{wh.root}/snapshots", stamp)
+    return landing.snapshot_tables(spark, tables, wh.new_version("landing", "snapshots"), stamp)

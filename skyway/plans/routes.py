@@ -9,37 +9,32 @@ from skyway.plans.context import FlightData
 from skyway.plans.schedules import scheduled_routes
 
 
-def route_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rt.build_route_graph(scheduled_routes(spark, source_dir))[1]
-
-
 def route_graph(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Edges of the route graph; the vertices are written to ``business/route_vertices``."""
-    ctx = FlightData(spark, source_dir)
-    vertices, edges = rt.build_route_graph(scheduled_routes(spark, source_dir))
-    ctx.warehouse.write(vertices, "business", "route_vertices")
-    ctx.warehouse.write(edges, "business", "route_edges")
-    return ctx.warehouse.read("business", "route_edges")
+    """Edges of the route graph, written to ``business/route_edges``; the vertices go to ``business/route_vertices``."""
+    warehouse = FlightData(spark, source_dir).warehouse
+    edges = warehouse.publish(rt.build_route_graph(scheduled_routes(spark, source_dir))[1], "business", "route_edges")
+    warehouse.write(rt.route_vertices(edges), "business", "route_vertices")
+    return edges
 
 
 def route_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     requests = FlightData(spark, source_dir).table("trip_requests")
-    return rt.route_paths(route_edges(spark, source_dir), requests)
+    return rt.route_paths(route_graph(spark, source_dir), requests)
 
 
 def routes_between(spark: SparkSession, source_dir: str) -> DataFrame:
     requests = FlightData(spark, source_dir).table("trip_requests")
-    return rt.routes_between(route_edges(spark, source_dir), requests)
+    return rt.routes_between(route_graph(spark, source_dir), requests)
 
 
 def routes_by_transfers(spark: SparkSession, source_dir: str) -> DataFrame:
     requests = FlightData(spark, source_dir).table("trip_requests")
-    return rt.routes_by_transfers(route_edges(spark, source_dir), requests)
+    return rt.routes_by_transfers(route_graph(spark, source_dir), requests)
 
 
 def route_neighbourhood(spark: SparkSession, source_dir: str) -> DataFrame:
     requests = FlightData(spark, source_dir).table("trip_requests")
-    return rt.route_neighbourhood(route_edges(spark, source_dir), requests)
+    return rt.route_neighbourhood(route_graph(spark, source_dir), requests)
 
 
 def route_graph_merge(spark: SparkSession, source_dir: str, vertices: DataFrame, edges: DataFrame,
