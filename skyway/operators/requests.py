@@ -41,6 +41,23 @@ def status_request_grid(airports: DataFrame, run_date: dt.date | str = "2024-06-
     return grid.select("airport_iata", "direction", "slot_start", message.alias("message"))
 
 
+def status_gap_requests(pages: DataFrame, airports: DataFrame) -> DataFrame:
+    """Requests for every slot of the watched airports without a good answer, with the ``attempts`` made.
+
+    Slots are expected from the first to the last day of ``slot_start`` in
+    ``pages``, days without any page included.  A slot is done once a page with
+    status 200 and a body came in, whatever followed.
+    """
+    first, last = pages.agg(F.min(F.to_date("slot_start")), F.max(F.to_date("slot_start"))).first()
+    if first is None:
+        return status_request_grid(airports).withColumn("attempts", F.lit(0).cast("bigint")).limit(0)
+    expected = status_request_grid(airports, last + dt.timedelta(days=1), (last - first).days + 1)
+    fetched = pages.groupBy(F.col("request_airport").alias("airport_iata"), "direction", "slot_start").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max((F.col("http_status") == 200) & F.col("body").isNotNull()).alias("done"))
+    return (expected.join(fetched, ["airport_iata", "direction", "slot_start"], "left").where("done is null or not done")
+            .select("airport_iata", "direction", "slot_start", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "message"))
+
+
 def schedule_request_grid(airports: DataFrame, run_date: dt.date | str = "2024-06-01", offset: int = 90,
                           days: int = 1) -> DataFrame:
     """Ordered pairs of different watched airports x days ``offset+1 .. offset+days`` after ``run_date``.

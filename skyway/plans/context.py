@@ -93,6 +93,12 @@ class FlightData:
         unique = fl.first_copies(self.flight_records)
         return fl.flatten_flights(fl.parse_flights(unique), self.airport_lookup, self.airline_lookup, self.mode)
 
+    @cached_property
+    def sightings(self) -> DataFrame:
+        """Every valid flight record of every page, copies too, with ``fetched_at``, ``page_id`` and ``position``."""
+        checked = fl.flatten_flights(fl.parse_flights(self.flight_records), self.airport_lookup, self.airline_lookup, self.mode)
+        return checked.filter(F.size("reasons") == 0).select("fetched_at", "page_id", "position", *fl.FLIGHT_COLUMNS)
+
     @cached_property
     def flights_keyed(self) -> DataFrame:
         """Valid flights with their ``record_key`` (a stable id of the JSON value)."""

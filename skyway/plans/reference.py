@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyway.operators import refdata as rd
+from skyway.operators import requests as rq
 from skyway.plans.context import FlightData
 
 
@@ -79,6 +80,13 @@ def view_airports(spark: SparkSession, source_dir: str) -> DataFrame:
     return FlightData(spark, source_dir).airports_view
 
 
+def watched_airports_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The airports view of the watched airports alone, as the reporting layer reads it."""
+    ctx = FlightData(spark, source_dir)
+    watched = rq.watch_list(ctx.table("watch_airports")).select(F.col("iata").alias("airport"))
+    return ctx.airports_view.join(watched, "airport", "left_semi")
+
+
 def view_airlines(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = FlightData(spark, source_dir)
     return rd.view_airlines(ctx.airlines, ctx.names)

@@ -17,6 +17,11 @@ def status_request_grid(spark: SparkSession, source_dir: str, run_date: str = "2
     return rq.status_request_grid(read_table(spark, source_dir, "watch_airports"), run_date)
 
 
+def status_gap_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests that close the gaps in the fetched status pages."""
+    return rq.status_gap_requests(read_table(spark, source_dir, "status_pages"), read_table(spark, source_dir, "watch_airports"))
+
+
 def schedule_request_grid(spark: SparkSession, source_dir: str, run_date: str = "2024-06-01", offset: int = 90,
                           days: int = 1) -> DataFrame:
     return rq.schedule_request_grid(read_table(spark, source_dir, "watch_airports"), run_date, offset, days)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyway.operators import connections as co
 from skyway.operators import schedules as sc
 from skyway.plans.context import FlightData
 
@@ -58,6 +59,12 @@ def schedules_frame(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_schedules(ctx.table("schedule_staging"), ctx.airports, ctx.airlines)[0]
 
 
+def earliest_connections(spark: SparkSession, source_dir: str, change_minutes: int = 60) -> DataFrame:
+    """The earliest arrival for every requested trip and day of departure."""
+    requests = FlightData(spark, source_dir).table("trip_requests")
+    return co.earliest_connections(schedules_frame(spark, source_dir), requests, change_minutes)
+
+
 def schedule_time_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     ctx = FlightData(spark, source_dir)
     accepted = load_schedules(ctx.table("schedule_staging"), ctx.airports, ctx.airlines)[2]

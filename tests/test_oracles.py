@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 JOBS = {
     "watch_list": requests.watch_list,
     "status_request_grid": requests.status_request_grid,
+    "status_gap_requests": requests.status_gap_requests,
     "schedule_request_grid": requests.schedule_request_grid,
     "refdata_page_ranges": requests.refdata_page_ranges,
     "refetch_plan": requests.refetch_plan,
