@@ -57,8 +57,8 @@ def flatten_schedules(pages: DataFrame, load_id: Column | str = "load_id") -> Da
     """Schedule API pages (``page_id, body``) to staged rows with the flat ``a__b__c`` columns.
 
     Records sit under ``ScheduleResource.Schedule`` (one object or an array).
-    Each PascalCase source key becomes snake case; ``row_id`` is
-    ``<page_id>-<position>`` so reloading a page gives the same ids.
+    Each PascalCase source key becomes snake case; ``row_id`` is made of page_id
+    and position, so reloading a page gives the same ids, in the pages' order.
     """
     fields = {c: c.split("__") for c in BUSINESS_COLUMNS}
     schema_parts: dict = {}
@@ -69,7 +69,7 @@ def flatten_schedules(pages: DataFrame, load_id: Column | str = "load_id") -> Da
         node[parts[-1]] = None
 
     def pascal(snake: str) -> str:
-        return "".join(w.capitalize() for w in snake.split("_"))
+        return "".join("ID" if w == "id" else w.capitalize() for w in snake.split("_"))  # AirlineID
 
     def ddl(node: dict) -> str:
         items = []
@@ -81,7 +81,7 @@ def flatten_schedules(pages: DataFrame, load_id: Column | str = "load_id") -> Da
                            F.posexplode(unwrap_json_node(F.col("body"), "$.ScheduleResource.Schedule"))
                            .alias("position", "record"))
     parsed = records.withColumn("s", F.from_json("record", f"struct<{ddl(schema_parts)}>"))
-    cols = [F.concat_ws("-", F.col("page_id").cast("string"), F.col("position").cast("string")).alias("row_id"),
+    cols = [F.format_string("%019d-%06d", F.col("page_id").cast("long"), "position").alias("row_id"),
             F.col("load_id")]
     for name, parts in fields.items():
         c = F.col("s")

@@ -28,10 +28,10 @@ def delay_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bird_strike_geocode(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Geocoded bird strikes, written as the business table ``business/bird_strikes``."""
+    """Geocoded bird strikes, written as the business table ``business/bird_strike_geocode``."""
     ctx = FlightData(spark, source_dir)
-    ctx.warehouse.write(ctx.bird_strikes, "business", "bird_strikes")
-    return ctx.warehouse.read("business", "bird_strikes").select(*inc.GEOCODE_COLUMNS)
+    ctx.warehouse.write(ctx.bird_strikes, "business", "bird_strike_geocode")
+    return ctx.warehouse.read("business", "bird_strike_geocode").select(*inc.GEOCODE_COLUMNS)
 
 
 def bird_strike_pivot(spark: SparkSession, source_dir: str) -> DataFrame:

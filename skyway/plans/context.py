@@ -150,7 +150,12 @@ class FlightData:
 
     @cached_property
     def features_keyed(self) -> DataFrame:
-        """Departure-side feature rows with ``row_key`` (the flight's record key)."""
+        """Departure-side feature rows with ``row_key`` (the flight's record key).
+
+        The delays are written first, since both the airport profile and the
+        features start from them; so the pages are parsed once.
+        """
+        self.delays = self.warehouse.publish(self.delays, "norm", "flight_delays")
         keyed = self.delays.withColumnRenamed("record_key", "row_key")
         return ap.flight_features(keyed, self.airport_rates, self.airports_view, keep=["row_key"])
 

@@ -13,21 +13,21 @@ from skyway.plans.context import FlightData
 def reference_data_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all reference pages into validated dimension tables; return the airports dimension.
 
-    Writes ``norm/{countries,cities,airports,airlines,aircraft,names,languages}``
-    and ``norm/reference_rejects`` (records failing key or type checks, with
+    Writes ``norm/reference_data_load`` (the airports) and
+    ``norm/dim_{countries,cities,airlines,aircraft,names,languages}``, and ``norm/reference_rejects`` (records failing key or type checks, with
     reasons).  Each table is replaced as a whole, so a rerun changes nothing.
     """
     ctx = FlightData(spark, source_dir)
     wh = ctx.warehouse
-    wh.write(ctx.countries, "norm", "countries")
-    wh.write(ctx.cities, "norm", "cities")
-    wh.write(ctx.airlines, "norm", "airlines")
-    wh.write(ctx.aircraft, "norm", "aircraft")
-    wh.write(ctx.names, "norm", "names")
-    wh.write(rd.dim_languages(ctx.reference_parsed), "norm", "languages")
+    wh.write(ctx.countries, "norm", "dim_countries")
+    wh.write(ctx.cities, "norm", "dim_cities")
+    wh.write(ctx.airlines, "norm", "dim_airlines")
+    wh.write(ctx.aircraft, "norm", "dim_aircraft")
+    wh.write(ctx.names, "norm", "dim_names")
+    wh.write(rd.dim_languages(ctx.reference_parsed), "norm", "dim_languages")
     wh.write(rd.reference_rejects(ctx.reference_parsed), "norm", "reference_rejects")
-    wh.write(ctx.airports, "norm", "airports")
-    return wh.read("norm", "airports").select(*rd.AIRPORT_COLUMNS)
+    wh.write(ctx.airports, "norm", "reference_data_load")
+    return wh.read("norm", "reference_data_load").select(*rd.AIRPORT_COLUMNS)
 
 
 def unwrap_reference_records(spark: SparkSession, source_dir: str) -> DataFrame:

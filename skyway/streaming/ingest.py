@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyway.sources.api import FETCH_FIELDS, RetryPolicy, fetch_pages
-from skyway.streaming.incremental import BATCH, BatchLog, checkpoint_location, file_stream, latest, run_to_end
+from skyway.streaming.incremental import (BATCH, BatchLog, RetriedBatches, checkpoint_location, file_stream, finished_batches,
+                                         latest, run_to_end)
 from skyway.warehouse import Warehouse
 
 DONE = ("ok", "empty")
@@ -55,6 +56,11 @@ class IngestBatch:
         todo = t.pending(batch_id).unionByName(batch.select(*t.request_columns)).dropDuplicates(["path"])
         t.responses.write(fetch_pages(todo, self.transport, self.policy, self.concurrency), batch_id)
 
+    def retry(self, batch_id: int) -> None:
+        """Fetch what has failed so far."""
+        t = self.tables
+        t.responses.write(fetch_pages(t.pending(batch_id), self.transport, self.policy, self.concurrency), batch_id)
+
 
 def status_pages_view(responses: DataFrame) -> DataFrame:
     """Landed status answers as fetched-page rows (the flight-status stream's input)."""
@@ -74,7 +80,10 @@ def run_raw_ingest_stream(spark: SparkSession, queue_dir: str, warehouse: Wareho
     """Fetch every request message landed in ``queue_dir`` (columns ``kind, path`` and any others)."""
     stream = file_stream(spark, queue_dir, max_files_per_trigger=max_files_per_trigger)
     tables = IngestTables(warehouse, stream.schema)
-    writer = (stream.writeStream.foreachBatch(IngestBatch(tables, transport, policy, concurrency))
+    loader = IngestBatch(tables, transport, policy, concurrency)
+    batches = RetriedBatches(finished_batches(warehouse, "raw_ingest"), loader, loader.retry)
+    batches.retry_first()
+    writer = (stream.writeStream.foreachBatch(batches)
               .option("checkpointLocation", checkpoint_location(spark, warehouse, "raw_ingest", checkpoint)))
     run_to_end(writer, available_now)
     return tables

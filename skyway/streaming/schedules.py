@@ -2,7 +2,6 @@
 
 Every micro-batch (rows arrive in ``row_id`` order)::
 
-    first batch of a run: the quarantine is staged again in front of the batch
     normalize + check against the airports and airlines dimensions (broadcast)
     first accepted row per key, minus keys already in the schedules table
     schedules log     <- the new rows
@@ -11,6 +10,9 @@ Every micro-batch (rows arrive in ``row_id`` order)::
     route log         <- for each route touched: running sum and count of durations
     graph logs        <- changed routes as edges, and airports new to the graph
 
+Every run starts with a retry: the quarantine is loaded again like a batch,
+against the dimensions of that run.
+
 The lookup of existing keys is limited to the departure days the batch
 touches (the schedules log is partitioned by day), so it reads a few days of
 history rather than all of it.  Route means are kept as exact decimal sums and
@@ -20,15 +22,15 @@ counts, so a batch only reads the previous state of the routes it changes.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from skyway.operators import routes as rt
 from skyway.operators import schedules as sc
 from skyway.plans.schedules import load_schedules
-from skyway.streaming.incremental import (BATCH, BatchLog, checkpoint_location, file_stream, latest, pinned_lookup,
-                                         run_to_end)
+from skyway.streaming.incremental import (BATCH, BETWEEN, BatchLog, RetriedBatches, checkpoint_location, file_stream, finished_batches,
+                                         latest, pinned_lookup, run_to_end)
 from skyway.warehouse import Warehouse
 
 ROUTE_KEY = ["departure_airport_code", "arrival_airport_code"]
@@ -59,6 +61,7 @@ class ScheduleTables:
         self.route_log = BatchLog(warehouse, "business", "route_averages_log", ROUTE_STATE_SCHEMA)
         self.vertices = BatchLog(warehouse, "business", "route_graph_vertices_log", VERTEX_SCHEMA)
         self.edges = BatchLog(warehouse, "business", "route_graph_edges_log", EDGE_SCHEMA)
+        self.finished = finished_batches(warehouse, "schedules")
 
     def schedules_table(self) -> DataFrame:
         return self.schedules.all().select(*sc.SCHEDULE_COLUMNS)
@@ -70,6 +73,16 @@ class ScheduleTables:
         """Current routes: the latest version of every route ever touched."""
         return latest(self.route_log.all(), ROUTE_KEY).select(*ROUTE_KEY, "avg_flight_duration_hours")
 
+    def route_history(self) -> DataFrame:
+        """Every route's mean after each micro-batch, also after those that didn't touch it; ``batch`` counts from 1."""
+        last = self.finished.all().filter("micro_batch").agg(F.max(BATCH)).first()[0] or 0
+        following = F.lead(BATCH).over(Window.partitionBy(*ROUTE_KEY).orderBy(BATCH))
+        states = self.route_log.all().select(
+            *ROUTE_KEY, "avg_flight_duration_hours", F.ceil(F.col(BATCH) / BETWEEN).cast("int").alias("first"),  # a retry counts to the next batch
+            F.coalesce(F.ceil(following / BETWEEN) - 1, F.lit(last // BETWEEN)).cast("int").alias("last"))
+        return states.filter("first <= last").select(
+            F.explode(F.sequence("first", "last")).alias("batch"), *ROUTE_KEY, "avg_flight_duration_hours")
+
     def graph(self) -> tuple[DataFrame, DataFrame]:
         edges = latest(self.edges.all(), ["src", "dst"]).select(*EDGE_COLUMNS)
         return self.vertices.all().select("id"), edges
@@ -81,14 +94,13 @@ class ScheduleTables:
 
 
 class ScheduleBatch:
-    """``foreachBatch`` handler; one instance per run, so the quarantine is retried once per run."""
+    """Loads the staged rows of a micro-batch, or those in quarantine again."""
 
     def __init__(self, tables: ScheduleTables, airports: DataFrame, airlines: DataFrame, compat: bool = False):
         self.tables = tables
         self.airports = airports
         self.airlines = airlines
         self.compat = compat
-        self.retried = False
 
     def _existing(self, days: DataFrame, batch_id: int) -> DataFrame:
         """Keys of earlier batches on the departure days in ``days`` (a calendar-sized list)."""
@@ -102,14 +114,14 @@ class ScheduleBatch:
         finally:
             batch.unpersist()
 
-    def _load(self, batch: DataFrame, batch_id: int) -> None:
+    def retry(self, batch_id: int) -> None:
+        """Load quarantined rows that now pass."""
+        waiting = self.tables.quarantine(batch_id).drop("reasons", BATCH)
+        if not waiting.isEmpty():
+            self._load(waiting, batch_id, retried=True)
+
+    def _load(self, staged: DataFrame, batch_id: int, retried: bool = False) -> None:
         t = self.tables
-        staged = batch
-        retried = None
-        if not self.retried:
-            retried = t.quarantine(batch_id).drop("reasons", BATCH)
-            staged = retried.unionByName(staged)
-            self.retried = True
         normalized_days = sc.normalize_schedules(staged, self.compat).select(
             F.substring("departure_date_idx", 1, 8).alias("day")).dropna().distinct()
         existing = self._existing(normalized_days, batch_id)
@@ -122,11 +134,10 @@ class ScheduleBatch:
         times = sc.schedule_time_dimension(accepted)
         t.times.write(times.join(t.times.before(batch_id).select("date_idx"), "date_idx", "left_anti"), batch_id)
 
-        if retried is not None:
-            rejected_ids = rejects.select("row_id")
-            t.released.write(retried.select("row_id").join(rejected_ids, "row_id", "left_anti"), batch_id)
-            rejects = rejects.join(retried.select("row_id"), "row_id", "left_anti")
-        t.rejects.write(rejects, batch_id)
+        if retried:
+            t.released.write(accepted, batch_id)
+        else:
+            t.rejects.write(rejects, batch_id)
 
         changed = self._update_routes(new_rows, batch_id)
         self._update_graph(changed, batch_id)
@@ -164,7 +175,10 @@ def run_schedule_stream(spark: SparkSession, staging_dir: str, warehouse: Wareho
     tables = ScheduleTables(warehouse, stream.schema)
     airports = pinned_lookup(warehouse, airports.select("airport"), "airports")
     airlines = pinned_lookup(warehouse, airlines.select("airline_id"), "airlines")
-    writer = (stream.writeStream.foreachBatch(ScheduleBatch(tables, airports, airlines, compat))
+    loader = ScheduleBatch(tables, airports, airlines, compat)
+    batches = RetriedBatches(tables.finished, loader, loader.retry)
+    batches.retry_first()
+    writer = (stream.writeStream.foreachBatch(batches)
               .option("checkpointLocation", checkpoint_location(spark, warehouse, "schedules", checkpoint)))
     run_to_end(writer, available_now)
     return tables

@@ -2,7 +2,8 @@
 
 The warehouse is a folder tree ``<root>/<layer>/<table>`` with three layers:
 ``raw`` (documents as fetched), ``norm`` (validated dimensions and facts) and
-``business`` (reporting tables).  Every write of a table makes a new Parquet
+``business`` (reporting tables).  A table bears the name of the job that
+builds it.  Every write of a table makes a new Parquet
 folder inside the table's own; the latest finished one is the table.  A reader
 keeps the version that was current when it started, so a job may replace what
 it reads and what others are still reading.  Old versions stay until a
@@ -52,12 +53,14 @@ class Warehouse:
         return f"{self.path(layer, name)}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None,
-              append: bool = False) -> None:
-        """Replace a table, or with ``append`` add rows to it, once all rows are written."""
+              append: bool = False) -> str:
+        """Replace a table, or with ``append`` add rows to it, once all rows are written; return the folder of these rows."""
         writer = df.write.option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.new_version(layer, name) + (ADDED if append else ""))
+        folder = self.new_version(layer, name) + (ADDED if append else "")
+        writer.parquet(folder)
+        return folder
 
     def versions(self, layer: str, name: str) -> list[str]:
         """Folders that together hold the table now: the last replacement and what was added since."""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from skyway.operators import schedules as sc
 from skyway.operators.requests import schedule_request_grid
-from skyway.plans.schedules import load_schedules, quarantine_replay_job
+from skyway.plans.schedules import load_schedule_pages, load_schedules, quarantine_replay_job
 from skyway.sources.api import RetryPolicy, fetch_pages, schedule_paths
+from skyway.warehouse import Warehouse
 
 
 def test_time_keys_do_not_depend_on_the_session_time_zone(spark):
@@ -38,16 +39,17 @@ def test_replay_moves_repaired_rows_into_schedules(spark, odd):
     closed = codes.agg(F.min("airport")).first()[0]
     loaded, rejects, _ = load_schedules(staging, codes.filter(F.col("airport") != closed), airlines)
     still = quarantine_replay_job(spark, odd, rejects, codes, airlines, loaded)
-    root = still.inputFiles()[0].split("/norm/")[0]
-    schedules = spark.read.parquet(f"{root}/norm/schedules")
+    warehouse = Warehouse.for_source(spark, odd)
+    schedules = warehouse.read("norm", "schedule_load")
     assert schedules.count() == load_schedules(staging, codes, airlines)[0].count() > loaded.count()
-    assert still.count() == spark.read.parquet(f"{root}/norm/schedule_rejects").count() < rejects.count()
+    assert still.count() == warehouse.read("norm", "schedule_rejects").count() < rejects.count()
 
 
-def test_fetched_schedule_page_becomes_staged_rows(spark):
+def test_fetched_schedule_page_loads_into_schedules(spark, tmp_path):
     flight = {"TotalJourney": {"Duration": "PT1H"}, "Flight": {
         "Departure": {"AirportCode": "AAA", "ScheduledTimeLocal": {"DateTime": "2024-08-31T10:50"}},
-        "Arrival": {"AirportCode": "BBB"}, "Details": {"Stops": {"StopQuantity": 0}}}}
+        "Arrival": {"AirportCode": "BBB", "ScheduledTimeLocal": {"DateTime": "2024-08-31T12:00:00"}},
+        "MarketingCarrier": {"AirlineID": "xa", "FlightNumber": 7}, "Details": {"Stops": {"StopQuantity": 0}}}}
     page = json.dumps({"ScheduleResource": {"Schedule": [flight, flight]}})  # made up for this test
 
     class Api:
@@ -62,3 +64,12 @@ def test_fetched_schedule_page_becomes_staged_rows(spark):
     assert len({r["row_id"] for r in staged}) == 2
     assert staged[0]["flight__departure__scheduled_time_local__date_time"] == datetime.datetime(2024, 8, 31, 10, 50)
     assert (staged[0]["flight__arrival__airport_code"], staged[0]["flight__details__stops__stop_quantity"]) == ("BBB", 0)
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    airlines = spark.createDataFrame([("XA",)], "airline_id string")
+    codes = spark.createDataFrame([("AAA",), ("BBB",)], "airport string")
+    broken = spark.createDataFrame([(8, "l", ""), (9, "l", None), (10, "l", '{"ProcessingErrors": {}}')], pages.schema)
+    for _ in range(2):  # the same pages again change nothing
+        loaded = load_schedule_pages(warehouse, pages.union(broken), codes, airlines).collect()
+        assert [(r["departure_airport_code"], r["airline_code"], r["arrival_date_idx"]) for r in loaded] == [("AAA", "XA", "20240831120000")]
+    assert warehouse.read("raw", "schedule_records").count() == 4
