@@ -128,7 +128,8 @@ def remove_earlier_words(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), text_key().alias("text_key"))
     seeds = texts.mapInArrow(_seeds, SEEDS)
-    shared = seeds.groupBy("seed").count().where("count > 1").select("seed")
+    # Stored, so that Spark can split the rows of a frequent seed over tasks when it joins.
+    shared = seeds.groupBy("seed").count().where("count > 1").select("seed").transform(stored)
     found = seeds.join(shared, "seed").transform(stored)
     place, length = F.struct(*PLACE), F.lit(LENGTH - 1)
     around = found.groupBy("seed", "around", "stretches").agg(F.min(place).alias("first"), F.count("*").alias("times")).transform(stored)
@@ -141,7 +142,7 @@ def remove_earlier_words(docs: DataFrame) -> DataFrame:
     same = texts["doc_id"].eqNullSafe(F.col("w.doc_id")) & (texts["text_key"] == F.col("w.text_key"))
     stretches = (texts.join(wanted, same).select(texts["doc_id"], texts["text_key"], "text", "seeds")
                  .mapInArrow(_extended, STRETCHES).transform(stored))
-    repeated = stretches.groupBy("stretch").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1")
+    repeated = stretches.groupBy("stretch").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").transform(stored)
     partly = (stretches.join(repeated, "stretch").where(~place.eqNullSafe(F.col("first")))
               .select(*PLACE, (F.col("start") + 1 + length).alias("end")))
     runs = (whole.unionByName(partly).groupBy("doc_id", "text_key")
