@@ -50,8 +50,8 @@ _RECORD_SCHEMA = (
 _NAME_SCHEMA = "array<struct<`@LanguageCode`: string, `$`: string>>"
 
 
-def unwrap_reference_records(pages: DataFrame) -> DataFrame:
-    """One row per entity record: ``page_id, position, entity, lang, record``.
+def unwrap_reference_records(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per entity record: ``page_id, position, entity, lang, record`` and the page's columns in ``keep``.
 
     The record path is chosen by the page's entity; a page without its path
     gives no row, and a lone object counts as a one-record array.
@@ -59,9 +59,9 @@ def unwrap_reference_records(pages: DataFrame) -> DataFrame:
     node = F.lit(None).cast("array<string>")
     for entity, path in RECORD_PATHS.items():
         node = F.when(F.col("entity") == entity, unwrap_json_node(F.col("body"), path)).otherwise(node)
-    return (pages.select("page_id", "entity", "lang", node.alias("records"))
-            .select("page_id", "entity", "lang", F.posexplode("records").alias("position", "record"))
-            .select("page_id", F.col("position").cast("int").alias("position"), "entity", "lang", "record"))
+    return (pages.select("page_id", "entity", "lang", *keep, node.alias("records"))
+            .select("page_id", "entity", "lang", *keep, F.posexplode("records").alias("position", "record"))
+            .select("page_id", F.col("position").cast("int").alias("position"), "entity", "lang", "record", *keep))
 
 
 def parse_reference_records(records: DataFrame) -> DataFrame:
