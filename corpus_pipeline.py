@@ -25,21 +25,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     """Drop documents whose text is in no language: null, empty or without a letter.  ``lang`` becomes the one predicted."""
     small_batches(spark)
     trees = language_id.learn_languages(docs)
-    guessed = language_id.predict_language(docs, trees).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return guessed.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    whole = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))  # whatever its columns are called
+    guessed = language_id.predict_language(whole, trees).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return guessed.select(*[(F.col("lang_pred") if c == "lang" else F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Keep one document of each text, white space aside: the longest, then the one with the smallest doc_id."""
     small_batches(spark)
     return exact_dedup.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
     small_batches(spark)
     return near_dup.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Take documents, repeated or in part, until the words of each source come near its target."""
     small_batches(spark)
     return mixing.mixed_documents(docs)
 
