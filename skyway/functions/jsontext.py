@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +58,46 @@ def json_value_key(text: Column) -> Column:
     # canonical text appears once in the plan and is computed once per record.
     keyed = F.coalesce(F.concat(F.lit("v"), canon), F.concat(F.lit("t"), text))
     return F.sha2(keyed, 256)
+
+
+_SPACE = re.compile(r"[ \t\r\n]*")
+
+
+def element_text(document: str, path: list[str], position: int) -> str | None:
+    """The text, as it stands in ``document``, of an element of the array (or lone value) at ``path``."""
+    decoder = json.JSONDecoder()
+
+    def after(at: int) -> int:
+        """The next place from ``at`` on that isn't white space."""
+        return _SPACE.match(document, at).end()
+
+    try:
+        at = after(0)
+        for wanted in path:
+            at, key = after(at + 1), None  # past the brace
+            while key != wanted:
+                if key is not None:  # past the value and the comma
+                    at = after(after(decoder.raw_decode(document, at)[1]) + 1)
+                key, at = decoder.raw_decode(document, at)
+                at = after(after(at) + 1)  # past the colon
+        if document[at] != "[":
+            return document[at:decoder.raw_decode(document, at)[1]] if position == 0 else None
+        at = after(at + 1)
+        for _ in range(position):
+            at = after(after(decoder.raw_decode(document, at)[1]) + 1)
+        return document[at:decoder.raw_decode(document, at)[1]]
+    except (ValueError, IndexError):
+        return None
+
+
+def original_text(document: Column, path: str, position: Column) -> Column:
+    """Text of the record at ``position`` of ``path`` with its own spelling and white space, which Spark's JSON functions drop.
+
+    Reads each document in Python: for the few records that need it.
+    """
+    keys = path.split(".")[1:]
+
+    @F.pandas_udf("string")
+    def texts(documents: pd.Series, positions: pd.Series) -> pd.Series:
+        return pd.Series([element_text(d, keys, p) for d, p in zip(documents, positions)], dtype=object)
+    return texts(document, position)

@@ -81,8 +81,8 @@ def airport_statistics(movements: DataFrame, bird_pivot: DataFrame, airports_vie
         F.avg(on(arr, "delay")).alias("arrival_delay_mean"),
     ).withColumn("gates_per_terminal", F.try_divide(F.col("gates").cast("double"), F.col("terminals")))
     names = airports_view.select(F.col("airport").alias("airport_code"), "airport_name_en", "latitude", "longitude")
-    out = (profile.join(F.broadcast(bird_pivot), "airport_code", "left")
-           .join(F.broadcast(names), "airport_code", "left")
+    out = (profile.join(bird_pivot, "airport_code", "left")
+           .join(names, "airport_code", "left")
            .fillna(0, subset=["accident", "incident", "report", "crash"]))
     return out.select(
         "airport_code", "airport_name_en", "latitude", "longitude", "terminals", "gates", "gates_per_terminal",

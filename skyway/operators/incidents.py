@@ -54,8 +54,8 @@ def geocode_bird_strikes(reports: DataFrame, cities: DataFrame, airports: DataFr
     events = reports.select(parse_event_day().alias("event_day"), *EVENT_COLUMNS[1:]).distinct()
     places = location_lookup(cities, airports, names).withColumnRenamed("city", "event_location")
     carriers = airline_lookup(airlines, names)
-    out = (events.join(F.broadcast(places), "event_location", "left")
-           .join(F.broadcast(carriers), "airline", "left")
+    out = (events.join(places, "event_location", "left")
+           .join(carriers, "airline", "left")
            .withColumn("city", F.when(F.col("city_code").isNotNull(), F.col("event_location"))))
     return out.select(*GEOCODE_COLUMNS)
 

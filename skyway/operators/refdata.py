@@ -225,7 +225,7 @@ def names_wide(names: DataFrame, entity: str) -> DataFrame:
 
 
 def view_countries(countries: DataFrame, names: DataFrame) -> DataFrame:
-    return countries.join(F.broadcast(names_wide(names, "countries")), "code", "left").select(
+    return countries.join(names_wide(names, "countries"), "code", "left").select(
         "code", "name_fr", "name_en")
 
 
@@ -236,8 +236,8 @@ def view_cities(cities: DataFrame, names: DataFrame) -> DataFrame:
     country_names = names_wide(names, "countries").select(F.col("code").alias("country"),
                                                           F.col("name_fr").alias("country_name_fr"),
                                                           F.col("name_en").alias("country_name_en"))
-    return (cities.join(F.broadcast(city_names), "city", "left")
-            .join(F.broadcast(country_names), "country", "left")
+    return (cities.join(city_names, "city", "left")
+            .join(country_names, "country", "left")
             .select("city", "country", "city_name_fr", "city_name_en", "country_name_fr", "country_name_en"))
 
 
@@ -252,9 +252,9 @@ def view_airports(airports: DataFrame, names: DataFrame) -> DataFrame:
     country_names = names_wide(names, "countries").select(F.col("code").alias("country"),
                                                           F.col("name_fr").alias("country_name_fr"),
                                                           F.col("name_en").alias("country_name_en"))
-    return (airports.join(F.broadcast(airport_names), "airport", "left")
-            .join(F.broadcast(city_names), "city", "left")
-            .join(F.broadcast(country_names), "country", "left")
+    return (airports.join(airport_names, "airport", "left")
+            .join(city_names, "city", "left")
+            .join(country_names, "country", "left")
             .select("airport", "airport_name_fr", "airport_name_en", "city_name_fr", "city_name_en",
                     "country_name_fr", "country_name_en", "latitude", "longitude", "location_type",
                     "utc_offset", "time_zone_id"))
@@ -262,13 +262,13 @@ def view_airports(airports: DataFrame, names: DataFrame) -> DataFrame:
 
 def view_airlines(airlines: DataFrame, names: DataFrame) -> DataFrame:
     wide = names_wide(names, "airlines").withColumnRenamed("code", "airline_id")
-    return airlines.join(F.broadcast(wide), "airline_id", "left").select(
+    return airlines.join(wide, "airline_id", "left").select(
         "airline_id", "airline_id_icao", "name_fr", "name_en")
 
 
 def view_aircraft(aircraft: DataFrame, names: DataFrame) -> DataFrame:
     wide = names_wide(names, "aircraft").withColumnRenamed("code", "aircraft_code")
-    return aircraft.join(F.broadcast(wide), "aircraft_code", "left").select(
+    return aircraft.join(wide, "aircraft_code", "left").select(
         "aircraft_code", "name_fr", "name_en", "airline_equip_code")
 
 

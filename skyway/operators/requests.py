@@ -68,9 +68,9 @@ def schedule_request_grid(airports: DataFrame, run_date: dt.date | str = "2024-0
     codes = _distinct_codes(airports)
     dest = codes.select(F.col("iata").alias("destination"))
     pairs = codes.select(F.col("iata").alias("origin")).join(dest, F.col("origin") != F.col("destination"))
-    start = F.date_add(F.lit(str(run_date)).cast("date"), offset + 1)
-    stop = F.date_add(F.lit(str(run_date)).cast("date"), offset + days)
-    grid = pairs.select("origin", "destination", F.explode(F.sequence(start, stop)).alias("request_date"))
+    ahead = F.array(*[F.lit(offset + day) for day in range(1, days + 1)]).cast("array<int>")
+    request_date = F.date_add(F.lit(str(run_date)).cast("date"), F.col("ahead"))
+    grid = pairs.select("origin", "destination", F.explode(ahead).alias("ahead")).select("origin", "destination", request_date.alias("request_date"))
     message = F.to_json(F.struct(F.date_format("request_date", "yyyy-MM-dd").alias("date"),
                                  F.col("origin").alias("origin"), F.col("destination").alias("destination")))
     return grid.select("origin", "destination", "request_date", message.alias("message"))

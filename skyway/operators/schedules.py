@@ -130,14 +130,14 @@ def normalize_schedules(staging: DataFrame, compat: bool = False) -> DataFrame:
 def check_schedules(normalized: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Add ``reasons`` (sorted, each once) from NULL checks and airport/airline lookups.
 
-    The lookups are dimension-sized and broadcast; the aircraft code is not checked.
+    Spark broadcasts the lookups while they are small; the aircraft code is not checked.
     """
     dep = airports.select(F.col("airport").alias("_dep"), F.lit(True).alias("_dep_ok"))
     arr = airports.select(F.col("airport").alias("_arr"), F.lit(True).alias("_arr_ok"))
     carriers = airlines.select(F.col("airline_id").alias("_al"), F.lit(True).alias("_al_ok"))
-    joined = (normalized.join(F.broadcast(dep), F.col("departure_airport_code") == F.col("_dep"), "left")
-              .join(F.broadcast(arr), F.col("arrival_airport_code") == F.col("_arr"), "left")
-              .join(F.broadcast(carriers), F.col("airline_code") == F.col("_al"), "left"))
+    joined = (normalized.join(dep, F.col("departure_airport_code") == F.col("_dep"), "left")
+              .join(arr, F.col("arrival_airport_code") == F.col("_arr"), "left")
+              .join(carriers, F.col("airline_code") == F.col("_al"), "left"))
     dep_code, arr_code, al = F.col("departure_airport_code"), F.col("arrival_airport_code"), F.col("airline_code")
     checks = {
         "null_time": F.col("dep_time").isNull() | F.col("arr_time").isNull(),

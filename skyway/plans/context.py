@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyway.functions.jsontext import original_text
 from skyway.operators import airports as ap
 from skyway.operators import flights as fl
 from skyway.operators import incidents as inc
@@ -110,8 +111,11 @@ class FlightData:
 
     @cached_property
     def flight_rejects(self) -> DataFrame:
-        return self.flat_flights.filter(F.size("reasons") > 0).select(
-            "page_id", "position", "reasons", F.col("record").alias("raw"))
+        """Failing records with every reason and their text as it came in."""
+        rejects = self.flat_flights.filter(F.size("reasons") > 0).select("page_id", "position", "reasons", "record")
+        raw = F.coalesce(original_text(F.col("body"), fl.FLIGHT_PATH, F.col("position")), "record")
+        return (rejects.join(self.table("status_pages").select("page_id", "body"), "page_id")
+                .select("page_id", "position", "reasons", raw.alias("raw")).dropDuplicates(["page_id", "position"]))
 
     @cached_property
     def delays(self) -> DataFrame:
