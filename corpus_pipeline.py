@@ -25,9 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     """Drop documents whose text is in no language: null, empty or without a letter.  ``lang`` becomes the one predicted."""
     small_batches(spark)
     trees = language_id.learn_languages(docs)
-    whole = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))  # whatever its columns are called
-    guessed = language_id.predict_language(whole, trees).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return guessed.select(*[(F.col("lang_pred") if c == "lang" else F.col("document")[c]).alias(c) for c in docs.columns])
+    names = {c: c if c == "text" else f"column{i}" for i, c in enumerate(docs.columns)}  # apart from those of the prediction
+    guessed = language_id.predict_language(docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]), trees)
+    known = guessed.where(F.col("lang_pred") != language_id.UNKNOWN)
+    return known.select(*[F.col("lang_pred" if c == "lang" else n).alias(c) for c, n in names.items()])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
