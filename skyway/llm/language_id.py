@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 ORDER = 3
 #: Documents of each language, about, from which the statistics are taken, chosen by a hash of doc_id.
 SAMPLE = 3000
-#: Contexts of the longest order kept in the tree, the most frequent first.
+#: Contexts of the longest order kept in each language's tree, its most frequent first.
 CONTEXTS = 6000
 #: Bytes scored at a time, to bound a task's memory.
 SLICE_BYTES = 500_000
@@ -25,15 +25,15 @@ UNKNOWN = "und"
 class ContextTrees:
     """Frozen statistics: code lengths of every symbol after every context, for each language.
 
-    ``symbol`` maps bytes to symbols (0 for bytes not seen in training),
-    ``state`` maps the last three symbols to the longest context in the tree,
-    and ``bits`` has a code length by context, symbol and language.
+    ``symbol`` maps bytes to symbols (0 for bytes not seen in training, after
+    which contexts begin anew as at the start of a text).  Each language has its own tree: ``states`` maps the last three symbols to the
+    longest context in it, and ``bits`` has a code length by context and symbol.
     """
 
     languages: list[str]
     symbol: np.ndarray
-    state: np.ndarray
-    bits: np.ndarray
+    states: list[np.ndarray]
+    bits: list[np.ndarray]
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits that each language's model needs for each text (texts by languages)."""
@@ -42,26 +42,51 @@ class ContextTrees:
         data = self.symbol[np.frombuffer(lead.join([b"", *texts, b""]), dtype=np.uint8)].astype(np.int64)
         ends = np.cumsum([len(t) + ORDER for t in texts], dtype=np.int64)
         starts = ends - [len(t) for t in texts]
-        width = self.state.shape[0]
         for first in range(ORDER, len(data), SLICE_BYTES):
             last = min(len(data), first + SLICE_BYTES)
-            context = (data[first - 3:last - 3] * width + data[first - 2:last - 2]) * width + data[first - 1:last - 1]
-            own = self.bits[self.state.ravel()[context], data[first:last]]
-            upto = np.zeros((last - first + 1, len(self.languages)))
-            np.cumsum(own, axis=0, out=upto[1:])
             near = slice(np.searchsorted(ends, first, side="right"), np.searchsorted(starts, last, side="left"))
             a, b = np.clip(starts[near], first, last) - first, np.clip(ends[near], first, last) - first
-            out[near] += upto[b] - upto[a]
+            width = self.bits[0].shape[1] if self.bits else 1
+            context = (data[first - 3:last - 3] * width + data[first - 2:last - 2]) * width + data[first - 1:last - 1]
+            upto = np.zeros(last - first + 1)
+            for k, (state, bits) in enumerate(zip(self.states, self.bits)):
+                np.cumsum(bits[state[context], data[first:last]], dtype=np.float64, out=upto[1:])
+                out[near, k] += upto[b] - upto[a]
         return out
 
 
+def _context_tree(grams: np.ndarray, times: np.ndarray, symbol: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """One language's map from three symbols to a row, and the code lengths of that row's symbols."""
+    *before, last = (symbol[(grams >> shift) & 255].astype(np.int64) for shift in (24, 16, 8, 0))
+    context = (before[0] * width + before[1]) * width + before[2]
+    state, chances = np.zeros(1, dtype=np.int64), np.full((1, width), 1 / 256)
+    for order in range(ORDER + 1):
+        names, place = np.unique(context % width ** order, return_inverse=True)
+        if order == ORDER:
+            total = np.bincount(place, weights=times)
+            chosen = np.argsort(-total, kind="stable")[:CONTEXTS]
+            chosen = chosen[total[chosen] > 1]
+            rank = np.full(len(names), -1)
+            rank[chosen] = np.arange(len(chosen))
+            names, place = names[chosen], rank[place]
+        table = np.zeros((len(names), width))
+        np.add.at(table, (place[place >= 0], last[place >= 0]), times[place >= 0])
+        n, u = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
+        state = np.tile(state, width if order else 1)  # a context that isn't in the tree leads to its shorter one
+        own = np.where(table > 0, table, u * chances[state[names]]) / (n + u)
+        state[names] = len(chances) + np.arange(len(names))
+        chances = np.concatenate([chances, own])
+    return state.astype(np.min_scalar_type(len(chances))), -np.log2(chances).astype(np.float32)
+
+
 def context_trees(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> ContextTrees:
     """Trees from each language's counts of four-byte strings (big-endian numbers and how often each occurs).
 
     Escape probabilities follow method C: after a context seen ``n`` times with
     ``u`` different bytes, a byte seen ``c`` times has probability c / (n + u),
     and any other one escapes to the next shorter context with u / (n + u).  All
-    256 bytes are equally likely when no context is left.
+    256 bytes are equally likely when no context is left.  A language's tree
+    depends on its own texts alone, however many others there are.
     """
     languages = sorted(counts)
     seen = np.zeros(256, dtype=bool)
@@ -70,41 +95,8 @@ def context_trees(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> ContextTr
     seen[0] = False
     symbol = np.zeros(256, dtype=np.uint8 if seen.sum() < 255 else np.int16)
     symbol[seen] = np.arange(1, seen.sum() + 1)
-    width = int(seen.sum()) + 1
-    grams, weights = [], []
-    total = np.zeros(width ** 3, dtype=np.int64)
-    for language in languages:
-        own, times = counts[language]
-        parts = [symbol[(own >> shift) & 255].astype(np.int64) for shift in (24, 16, 8, 0)]
-        context = (parts[0] * width + parts[1]) * width + parts[2]
-        total += np.bincount(context, weights=times, minlength=width ** 3).astype(np.int64)
-        grams.append((context, parts[3]))
-        weights.append(times)
-    longest = np.argsort(-total, kind="stable")[:CONTEXTS]
-    longest = longest[total[longest] > 1]
-    # rows of the tree: the empty context, all of one and two symbols, the kept ones of three
-    state = np.tile(1 + width + np.arange(width ** 2), width)
-    state[longest] = 1 + width + width ** 2 + np.arange(len(longest))
-    bits = np.zeros((1 + width + width ** 2 + len(longest), width, len(languages)), dtype=np.float32)
-    for k, ((context, last), times) in enumerate(zip(grams, weights)):
-        shorter = np.full((1, width), 1 / 256)
-        done = 0
-        for order in range(ORDER + 1):
-            rows = width ** order
-            table = np.zeros((rows, width)) if order < ORDER else np.zeros((len(longest), width))
-            where = context % rows
-            if order == ORDER:
-                place = np.full(rows, -1)
-                place[longest] = np.arange(len(longest))
-                where = place[context]
-            kept = where >= 0
-            np.add.at(table, (where[kept], last[kept]), times[kept])
-            n, u = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
-            parents = np.arange(rows) % max(1, rows // width) if order < ORDER else longest % (width ** 2)
-            chance = np.where(table > 0, table / np.maximum(n + u, 1), np.where(n > 0, u / np.maximum(n + u, 1), 1) * shorter[parents])
-            bits[done:done + len(table), :, k] = -np.log2(chance)
-            done, shorter = done + len(table), chance
-    return ContextTrees(languages, symbol, state.astype(np.int32).reshape(width, width, width), bits)
+    trees = [_context_tree(*counts[language], symbol, int(seen.sum()) + 1) for language in languages]
+    return ContextTrees(languages, symbol, [state for state, _ in trees], [bits for _, bits in trees])
 
 
 def _four_byte_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

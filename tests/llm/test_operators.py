@@ -220,3 +220,36 @@ def test_language_and_quality_on_held_out_documents(spark):
                                    lambda d: language_id.held_out(d, 5, 0)).collect()
     held = [r for r in scored if r["held_out"]]
     assert len(scored) == 400 and np.mean([(r["score"] >= 0.3) == (r["doc_id"] % 4 > 0) for r in held]) > 0.95
+
+
+def partial_matching_bits(text, taught):
+    """Code length of ``text`` after ``taught``, symbol by symbol; contexts of three bytes count if seen twice."""
+    after = collections.defaultdict(collections.Counter)
+    for sample in taught:
+        padded = b"\0\0\0" + sample
+        for i in range(3, len(padded)):
+            for order in range(4):
+                after[padded[i - order:i]][padded[i]] += 1
+
+    def chance(context, byte):
+        seen = after.get(context, {})
+        n, u = sum(seen.values()), len(seen)
+        shorter = chance(context[1:], byte) if context else 1 / 256
+        if n == 0 or (len(context) == 3 and n == 1):
+            return shorter
+        return seen[byte] / (n + u) if byte in seen else u / (n + u) * shorter
+    padded = b"\0\0\0" + text
+    return -sum(np.log2(chance(padded[i - 3:i], padded[i])) for i in range(3, len(padded)))
+
+
+def test_code_lengths_of_a_rare_language_beside_a_frequent_one():
+    rng = random.Random(7)
+    rare = ["".join(rng.choice("aeiou lmnr") for _ in range(400)).encode() for _ in range(3)]
+    frequent = ["".join(rng.choice("bcdfghjkpqstvwxyzBCDFGHJKLMNPQRSTVWXYZ ") for _ in range(300_000)).encode()]
+
+    def counts(texts):
+        found = collections.Counter(p[i:i + 4] for p in (b"\0\0\0" + t for t in texts) for i in range(len(p) - 3))
+        return np.array([int.from_bytes(g, "big") for g in found]), np.array(list(found.values()))
+    trees = language_id.context_trees({"rare": counts(rare), "frequent": counts(frequent)})
+    texts = [rare[0], b"", b"a new line\xa9", rare[1][:57]]
+    assert np.allclose(trees.code_lengths(texts)[:, 1], [partial_matching_bits(t, rare) for t in texts], rtol=1e-5)
