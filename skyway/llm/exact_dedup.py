@@ -40,8 +40,9 @@ def build_filter(fingerprints: np.ndarray, counts: np.ndarray | None = None) ->
     """Counting quotient filters over unsigned 64-bit fingerprints, one for each range of quotients.
 
     Slots are kept in the order of quotient and remainder.  A range is stored
-    as the number of remainders of each quotient (its runs), then the sorted
-    remainders, then their counts.
+    as one bit for each quotient (whether it occurs), then the sorted
+    remainders, then their counts, then one bit for each slot (whether it is
+    the last of its quotient).
     """
     values, places = np.unique(fingerprints, return_inverse=True)
     totals = np.bincount(places, weights=counts, minlength=len(values)).astype("<u8") if len(values) else np.zeros(0, "<u8")
@@ -50,18 +51,23 @@ def build_filter(fingerprints: np.ndarray, counts: np.ndarray | None = None) ->
     width = 1 << (QUOTIENT_BITS - RANGE_BITS)
     out, cuts = {}, np.flatnonzero(np.diff(ranges, prepend=ranges[:1] + np.uint64(1))) if len(values) else []
     for first, last in zip(cuts, [*cuts[1:], len(values)]):
-        runs = np.bincount((quotients[first:last] % np.uint64(width)).astype(np.int64), minlength=width).astype("<u4")
+        own = (quotients[first:last] % np.uint64(width)).astype(np.int64)
+        occurs = np.bincount(own, minlength=width) > 0
+        run_ends = np.diff(own, append=width) > 0
         remainders = (values[first:last] & np.uint64((1 << (64 - QUOTIENT_BITS)) - 1)).astype("<u8")
-        out[int(ranges[first])] = runs.tobytes() + remainders.tobytes() + totals[first:last].tobytes()
+        out[int(ranges[first])] = b"".join(x.tobytes() for x in (
+            np.packbits(occurs), remainders, totals[first:last], np.packbits(run_ends)))
     return out
 
 
 def read_filter(key: int, stored: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints and counts of one range of a filter."""
     width = 1 << (QUOTIENT_BITS - RANGE_BITS)
-    runs = np.frombuffer(stored, "<u4", width)
-    remainders, counts = np.frombuffer(stored, "<u8", offset=4 * width).reshape(2, -1)
-    quotients = np.repeat(np.arange(width, dtype=np.uint64), runs) + np.uint64(key * width)
+    slots = (len(stored) - width // 8) * 8 // (2 * 64 + 1)  # two numbers and a bit for each
+    occurring = np.flatnonzero(np.unpackbits(np.frombuffer(stored, np.uint8, width // 8)))
+    remainders, counts = np.frombuffer(stored, "<u8", 2 * slots, offset=width // 8).reshape(2, -1)
+    run_ends = np.unpackbits(np.frombuffer(stored, np.uint8, offset=width // 8 + 16 * slots), count=slots).astype(np.int64)
+    quotients = (occurring[np.cumsum(run_ends) - run_ends] + key * width).astype(np.uint64)
     return (quotients << np.uint64(64 - QUOTIENT_BITS)) | remainders, counts
 
 
@@ -73,8 +79,9 @@ def merge_filters(key: int, stored: list[bytes]) -> tuple[np.ndarray, np.ndarray
 
 
 def _filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = build_filter(batch.column("fingerprint").to_numpy().view(np.uint64))
+    prints = [batch.column("fingerprint").to_numpy() for batch in batches]  # eight bytes for each text of the partition
+    if prints:
+        parts = build_filter(np.concatenate(prints).view(np.uint64))
         yield pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.int32()), pa.array(parts.values(), pa.binary())],
                                          ["range", "filter"])
 

@@ -84,6 +84,9 @@ def test_quotient_filters_merge_without_loss():
     for key in set().union(*stored):
         merged.update(zip(*(x.tolist() for x in exact_dedup.merge_filters(key, [s[key] for s in stored if key in s]))))
     assert merged == collections.Counter(np.concatenate(parts).tolist())
+    for n in range(1, 20):  # whatever number of slots shares a filter's last byte
+        prints = np.arange(n, dtype=np.uint64) // np.uint64(2) << np.uint64(44)
+        assert dict(zip(*(x.tolist() for x in exact_dedup.read_filter(0, exact_dedup.build_filter(prints)[0])))) == collections.Counter(prints.tolist())
 
 
 def test_near_copies(docs):
