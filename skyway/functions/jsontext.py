@@ -42,9 +42,28 @@ def canonical_json(text: Column) -> Column:
     """Text of the JSON value with keys sorted, white space removed and numbers normalised.
 
     ``try_parse_json`` returns NULL on invalid JSON and on duplicate keys; the
-    caller decides how to treat those (see :func:`json_value_key`).
+    caller decides how to treat those (see :func:`json_value_key`).  Numbers
+    written with an exponent lose it where 20 digits before and 18 after the
+    point can hold them, so that ``1e2`` equals ``100``.
     """
-    return F.to_json(F.try_parse_json(text))
+    # An array of one, so that the text is computed once though several expressions read it.
+    return F.transform(F.array(F.to_json(F.try_parse_json(text))),
+                       lambda t: F.when(t.rlike(_FLOATING), _plain_numbers(t)).otherwise(t))[0]
+
+
+#: What only numbers with an exponent become in the text of a parsed value: a zero after the point, or an exponent.
+_FLOATING = r"\d\.0(?!\d)|\dE"
+#: Strings, numbers and what stands between them.
+_TOKENS = r'"(?:[^"\\]|\\.)*+"|[-\d][-+.\dE]*+|[^"\d-]++'
+
+
+def _plain_numbers(text: Column) -> Column:
+    """JSON text whose numbers have neither exponents nor needless zeros, strings unchanged."""
+    def plain(token: Column) -> Column:
+        exact = token.try_cast("decimal(38,18)")
+        same = token.rlike(r"^-?\d.*(\.0$|E)") & (exact.cast("double") == token.try_cast("double"))  # not rounded
+        return F.when(same, F.regexp_replace(exact.cast("string"), r"\.?0+$", "")).otherwise(token)
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKENS), F.lit(0)), plain), "")
 
 
 def json_value_key(text: Column) -> Column:

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from skyway.functions.jsontext import element_text
+from skyway.functions.jsontext import element_text, json_value_key
 from skyway.operators.stats import density_curve
 from skyway.plans.flight_status import flight_rejects
 from skyway.plans.context import FlightData
@@ -26,3 +26,12 @@ def test_rejects_hold_the_text_of_their_page(spark, odd):
 def test_equal_delays_have_no_density(spark):
     found = density_curve(spark.range(5).select(F.lit(3.0).alias("delay_minutes")), points=4).collect()
     assert len(found) == 4 and all(r["density"] is None for r in found)
+
+
+def test_numbers_are_equal_however_they_are_written(spark):
+    groups = [["1", "1.0", "1e0", "10E-1", "0.1e+1"], ["[100, \"1e2\"]", "[1e2,\"1e2\"]"], ["[100,\"100\"]"], ["10000000000", "1e10"],
+              ["-0.0015", "-1.5e-3"], ["0", "0e5", "-0.0"], ["1e-30"], ["1e300"], ["2e300"], ["\"1.0\""], ["\"a\\\"1e0\""], ["\"a\\\"1\""],
+              ["{\"a\":-2.50e1,\"b\":\"x\"}", "{\"b\": \"x\", \"a\": -25}"]]
+    rows = spark.createDataFrame([(i, t) for i, group in enumerate(groups) for t in group], "value int, text string")
+    keys = rows.select("value", json_value_key(F.col("text")).alias("key")).distinct().collect()
+    assert len(keys) == len({r["key"] for r in keys}) == len(groups)
