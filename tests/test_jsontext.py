@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from skyway.functions.jsontext import element_text, json_value_key
+from skyway.functions.jsontext import element_text, json_value_key, original_text
 from skyway.operators.stats import density_curve
 from skyway.plans.flight_status import flight_rejects
 from skyway.plans.context import FlightData
@@ -35,3 +35,9 @@ def test_numbers_are_equal_however_they_are_written(spark):
     rows = spark.createDataFrame([(i, t) for i, group in enumerate(groups) for t in group], "value int, text string")
     keys = rows.select("value", json_value_key(F.col("text")).alias("key")).distinct().collect()
     assert len(keys) == len({r["key"] for r in keys}) == len(groups)
+
+
+def test_documents_are_read_in_small_batches(spark):
+    pages = spark.createDataFrame([('{"A": [{"k" : 1}]}', 0)], "body string, position int")
+    found = pages.select(original_text(F.col("body"), "$.A", F.col("position")).alias("text"))
+    assert found.first()["text"] == '{"k" : 1}' and "Arrow" not in found._jdf.queryExecution().executedPlan().toString()
