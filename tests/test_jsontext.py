@@ -37,6 +37,16 @@ def test_numbers_are_equal_however_they_are_written(spark):
     assert len(keys) == len({r["key"] for r in keys}) == len(groups)
 
 
+def test_parsed_text_changes_no_key(spark):
+    texts = ['{"b":"x","a":{"c":"1"}}', '{"a":{"c":"1"},"b":"x"}', '{"a":{"c":1},"b":"x"}', '{"a":{"c":1},"b":"x","d":5}', '{"b":{"k":"v"},"e":5}',
+             '{"b":["x","y","z"],"ab":"c"}', '{"b":[5],"":""}', '{ "b":"x"}', '{"b":"x","b":"y"}', '{"b":"\\"","a":{}}', '{"b":null}', "no JSON", None]
+    text = F.col("value")
+    parsed = F.from_json(text, "a struct<c: string>, b string")
+    rows = spark.createDataFrame(texts, "string").select(text, parsed.alias("parsed"))
+    found = rows.select(json_value_key(text).alias("slow"), json_value_key(text, F.col("parsed")).alias("fast")).collect()
+    assert [r["fast"] for r in found] == [r["slow"] for r in found] and found[0]["fast"] == found[1]["fast"] != found[2]["fast"]
+
+
 def test_documents_are_read_in_small_batches(spark):
     pages = spark.createDataFrame([('{"A": [{"k" : 1}]}', 0)], "body string, position int")
     found = pages.select(original_text(F.col("body"), "$.A", F.col("position")).alias("text"))
