@@ -101,3 +101,12 @@ def test_rejects_carry_every_reason(spark):
     valid, rejects = fl.split_flights(flat)
     assert valid.count() == 1 and rejects.count() == 2
     assert rejects.filter(F.col("raw").isNull()).count() == 0
+
+
+def test_times_are_resolved_once(spark):
+    airports, airlines = _dims(spark)
+    pages = _pages(spark, [_page(1, [_flight(), {**_flight(), "Arrival": {"AirportCode": "BBB"}}])])
+    flat = fl.flatten_flights(fl.parse_flights(fl.unwrap_flight_records(pages)), airports, airlines)
+    delays = fl.with_delays(fl.completed_flights(flat)).select("departure_delay", "arrival_delay")
+    assert [tuple(r) for r in delays.collect()] == [(20.0, -15.0)]
+    assert delays._jdf.queryExecution().optimizedPlan().toString().count("convert_timezone") == 4
