@@ -5,10 +5,12 @@ The pages, codes and flights below are made up for the test.
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 
 from skyway.operators import flights as fl
+from skyway.plans.context import FlightData
 
 
 def _page(page_id, flights, status=200):
@@ -110,3 +112,14 @@ def test_times_are_resolved_once(spark):
     delays = fl.with_delays(fl.completed_flights(flat)).select("departure_delay", "arrival_delay")
     assert [tuple(r) for r in delays.collect()] == [(20.0, -15.0)]
     assert delays._jdf.queryExecution().optimizedPlan().toString().count("convert_timezone") == 4
+
+
+def test_code_of_delays_is_small_enough_for_the_jvm_to_compile(spark, odd, capsys):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        FlightData(spark, odd).delays.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000  # the JVM interprets longer methods
