@@ -108,7 +108,8 @@ class ScheduleBatch:
         return self.tables.schedules.before(batch_id).filter(F.col("departure_day").isin(wanted))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # A batch may be a single file, which one task would read and check alone.
+        batch = batch.repartition("row_id").persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._load(batch, batch_id)
         finally:
@@ -128,7 +129,8 @@ class ScheduleBatch:
         new_rows, rejects, accepted = load_schedules(staged, self.airports, self.airlines, existing=existing,
                                                      compat=self.compat)
         new_rows = new_rows.withColumn("departure_day", F.substring("departure_date_idx", 1, 8))
-        t.schedules.write(new_rows, batch_id)
+        # One task for each day, or a few for a large one; else every task would add a file to every day.
+        t.schedules.write(new_rows.hint("rebalance", "departure_day"), batch_id)
         new_rows = t.schedules.all().filter(F.col(BATCH) == batch_id)
 
         times = sc.schedule_time_dimension(accepted)

@@ -105,3 +105,19 @@ def test_rerun_of_a_batch_replaces_its_output(spark, odd):
     ScheduleBatch(tables, ctx.airports, ctx.airlines)(staging, 0)
     assert [t.all().count() for t in (tables.schedules, tables.times, tables.rejects, tables.route_log)] == counts
     _same(tables.schedules_table(), schedules.schedule_load(spark, odd))
+
+
+def test_batch_of_one_file_is_dealt_to_several_tasks(spark):
+    class Counted(ScheduleBatch):
+        def _load(self, staged, batch_id):
+            self.partitions, self.rows = staged.rdd.getNumPartitions(), staged.count()
+
+    loader = Counted(None, None, None)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # joins partitions as small as these
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        loader(spark.range(100).select(F.col("id").cast("string").alias("row_id")).coalesce(1), 1)
+    finally:
+        spark.conf.set(setting, before)
+    assert loader.partitions > 1 and loader.rows == 100
