@@ -47,6 +47,14 @@ def test_parsed_text_changes_no_key(spark):
     assert [r["fast"] for r in found] == [r["slow"] for r in found] and found[0]["fast"] == found[1]["fast"] != found[2]["fast"]
 
 
+def test_letters_of_several_bytes_change_no_key(spark):
+    texts = ['{"a":"Köln","b":"東京"}', '{"b":"東京","a":"Köln"}', '{"a":"Köln","b":"東京","c":null}', '{"a":"Köln","b":12}']
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("parsed", F.from_json("text", "a string, b string"))
+    found = rows.select(json_value_key(F.col("text")).alias("slow"), json_value_key(F.col("text"), F.col("parsed")).alias("fast")).collect()
+    assert [r["slow"] for r in found] == [r["fast"] for r in found]
+    assert found[0] == found[1] and len({r["fast"] for r in found}) == 3
+
+
 def test_documents_are_read_in_small_batches(spark):
     pages = spark.createDataFrame([('{"A": [{"k" : 1}]}', 0)], "body string, position int")
     found = pages.select(original_text(F.col("body"), "$.A", F.col("position")).alias("text"))
